@@ -7,3 +7,11 @@ DataFrame covering the whole cohort, and every operator is a
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's own functions (Arrow UDFs, data sources) to executors by
+# value, so executors need pyspark, pandas and pyarrow but not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

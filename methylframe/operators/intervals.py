@@ -74,3 +74,35 @@ def region_methylation_levels(sites: DataFrame, regions: DataFrame, min_coverage
         F.avg(pct / 100.0).alias("mean_level"),
         F.try_divide(F.sum(pct * cov), F.sum(cov) * 100.0).alias("weighted_level"),
     )
+
+
+def max_span(df: DataFrame, start: str, end: str) -> int:
+    """The longest span in ``df`` (one aggregated number), a proven bound for the semi join below."""
+    found = df.agg(F.max(F.col(end) - F.col(start)).alias("m")).first()
+    return int(found["m"] or 0)
+
+
+def overlap_semi_join(left: DataFrame, right: DataFrame, left_span, right_span, left_chrom: str,
+                      right_chrom: str = "chrom", bin_size: int = DEFAULT_BIN,
+                      longest_left: int | None = None) -> DataFrame:
+    """Rows of ``left`` whose span shares a base with any ``right`` span on the same chrom.
+
+    Each left row is kept once, however many spans it meets, and repeated
+    left rows repeat.  A left row is looked up only in the bin of its start;
+    right spans are spread over their bins widened on the left by the
+    longest left span, so every overlapping pair meets in that bin.
+    """
+    ls, le = left_span
+    rs, re = right_span
+    if longest_left is None:
+        longest_left = max_span(left.where(F.col(le) > F.col(ls)), ls, le)
+    lbin = F.floor(F.col(ls) / bin_size)
+    first = F.floor(F.greatest(F.col(rs) - longest_left, F.lit(0)) / bin_size)
+    last = F.floor((F.col(re) - 1) / bin_size)
+    r = right.where(F.col(re) > F.col(rs)).select(
+        F.col(right_chrom).alias("_r_chrom"), F.col(rs).alias("_r_start"), F.col(re).alias("_r_end"),
+        F.explode(F.sequence(first, last)).alias("_r_bin"))
+    l = left.withColumn("_l_bin", lbin)
+    cond = ((F.col(left_chrom) == F.col("_r_chrom")) & (F.col("_l_bin") == F.col("_r_bin"))
+            & (F.col(ls) < F.col("_r_end")) & (F.col("_r_start") < F.col(le)))
+    return l.join(r, cond, "left_semi").drop("_l_bin")

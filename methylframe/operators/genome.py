@@ -88,9 +88,11 @@ def bisulfite_seeds(tiles: DataFrame, genome_contigs: DataFrame, k: int = 20, st
 
     Each tile is extended by the first k - 1 bases of the next tile so a
     k-mer crossing an edge is read whole, and a k-mer is emitted only by the
-    tile holding its start.  Over-frequent k-mers are counted with a partial
-    aggregate; keeping the rest is a salted semi join, so the rows of a
-    k-mer that occurs millions of times are spread over ``salt`` tasks.
+    tile holding its start.  k-mers are counted with a partial aggregate;
+    the over-frequent ones (at most 1 / ``max_count`` of all seeds) are
+    removed by an anti join salted on their side only, so the rows of a
+    k-mer that occurs millions of times are spread over ``salt`` tasks, and
+    the small salted side can be broadcast when its measured size allows.
     """
     nxt = tiles.select("chrom", (F.col("tile_start") - tile).alias("tile_start"),
                        F.substring("seq", 1, k - 1).alias("next_head"))
@@ -109,10 +111,10 @@ def bisulfite_seeds(tiles: DataFrame, genome_contigs: DataFrame, k: int = 20, st
         F.struct(F.lit("G2A").alias("conversion"), F.translate("kmer", "G", "A").alias("kmer")),
     )).alias("s")).select("s.conversion", "s.kmer", "chrom", F.col("pos").cast("bigint").alias("pos"))
     clean = both.where(F.col("kmer").rlike(r"^[ACGT]+$"))
-    counts = clean.groupBy("conversion", "kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_count)
-    salted_counts = counts.select("conversion", "kmer", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
+    over = clean.groupBy("conversion", "kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_count)
+    salted_over = over.select("conversion", "kmer", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
     salted = clean.withColumn("_salt", F.pmod(F.xxhash64("chrom", "pos"), F.lit(salt)).cast("int"))
-    return salted.join(salted_counts, ["conversion", "kmer", "_salt"], "left_semi").drop("_salt")
+    return salted.join(salted_over, ["conversion", "kmer", "_salt"], "left_anti").drop("_salt")
 
 
 def parse_contig_metadata(lines: DataFrame) -> DataFrame:

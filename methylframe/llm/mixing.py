@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from methylframe.llm.common import stored, table
+from methylframe.llm.common import once, stored, table
 
 FRAME = 500
 BLOCK_DOCUMENTS = 4
@@ -26,20 +26,24 @@ ROWS_TOGETHER = 500
 
 def _turns(quotas: Column) -> Column:
     """The sources' places in ``quotas`` in the order of a frame's turns, earliest deadline first."""
-    length = F.aggregate(quotas, F.lit(0), lambda total, q: total + q)
 
-    def turn(state: Column, now: Column) -> Column:
-        def waiting(done: Column, i: Column) -> Column:
-            quota = F.get(quotas, i)
-            released = F.floor(done * length / quota) <= now
-            return F.when((done < quota) & released, F.struct(F.ceil((done + 1) * length / quota).alias("due"), i.alias("i")))
+    def frame(length: Column) -> Column:
+        def turn(state: Column, now: Column) -> Column:
+            def waiting(done: Column, i: Column) -> Column:
+                quota = F.get(quotas, i)
+                released = F.floor(done * length / quota) <= now
+                return F.when((done < quota) & released, F.struct(F.ceil((done + 1) * length / quota).alias("due"), i.alias("i")))
 
-        following = F.array_min(F.transform(state["done"], waiting))["i"]
-        return F.struct(F.transform(state["done"], lambda done, i: done + F.when(i == following, 1).otherwise(0)).alias("done"),
-                        F.concat(state["order"], F.array(following)).alias("order"))
+            def advance(following: Column) -> Column:
+                return F.struct(F.transform(state["done"], lambda done, i: done + F.when(i == following, 1).otherwise(0)).alias("done"),
+                                F.concat(state["order"], F.array(following)).alias("order"))
 
-    start = F.struct(F.transform(quotas, lambda q: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), length - 1), start, turn, lambda state: state["order"])
+            return once(F.array_min(F.transform(state["done"], waiting))["i"], advance)
+
+        start = F.struct(F.transform(quotas, lambda q: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
+        return F.aggregate(F.sequence(F.lit(0), length - 1), start, turn, lambda state: state["order"])
+
+    return once(F.aggregate(quotas, F.lit(0), lambda total, q: total + q), frame)
 
 
 def _plan(sizes: DataFrame) -> DataFrame:

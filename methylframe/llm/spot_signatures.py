@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures.
 
-Common words (anchors) mark natural-language text.  The two content words that
-follow an anchor, other anchors skipped, form one signature; a document's
+Common words (anchors) mark natural-language text.  A run of anchors and the two
+content words after it, further anchors skipped, form one signature; a document's
 fingerprint is the set of these, and two fingerprints are compared by Jaccard
 similarity.  Sets whose lengths alone rule out the similarity asked for are
 never intersected: lengths are dealt in partitions, and only equal or
@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from methylframe.llm.common import table
+from methylframe.llm.common import once, table
 
 # Common words of English, German, French and Spanish.
 ANCHORS = """
@@ -37,12 +37,17 @@ def spot_signatures(text: Column) -> Column:
     signature, as a table or a very short one, each word is one.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(plain, f" (?=(?:{'|'.join(ANCHORS)}) )", f" {MARK}")
-    skipped = f"(?: {MARK}[^ ]+)*"
-    chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=([^ ]+{skipped} [^ {MARK}][^ ]*{skipped} [^ {MARK}][^ ]*))"), 1)
-    hashed = F.transform(chains, lambda chain: F.xxhash64(F.regexp_replace(chain, f" {MARK}[^ ]+", "")))
-    return F.when(F.size(chains) > 0, F.array_sort(F.array_distinct(hashed))).otherwise(
-        F.array_sort(F.array_distinct(F.transform(F.split(F.trim(plain), " "), lambda word: F.xxhash64(word)))))
+    # Anchors are tied to the word after them, so each space now ends a content word.
+    tied = F.regexp_replace(plain, f"(?<= )({'|'.join(ANCHORS)}) ", f"$1{MARK}")
+
+    def chains(words: Column) -> Column:
+        return F.filter(F.transform(words, lambda word, i: F.when(
+            word.contains(MARK), F.xxhash64(word, F.substring_index(F.get(words, i + 1), MARK, -1)))), lambda signature: signature.isNotNull())
+
+    def signatures(words: Column) -> Column:
+        return once(chains(words), lambda found: F.when(F.size(found) > 0, found).otherwise(F.transform(words, lambda word: F.xxhash64(word))))
+
+    return F.array_sort(F.array_distinct(once(F.split(F.trim(tied), " "), signatures)))
 
 
 def length_partition(signatures: Column, least: float) -> Column:

@@ -22,6 +22,8 @@ from methylframe.llm.common import once, stored, table
 FRAME = 500
 BLOCK_DOCUMENTS = 4
 ROWS_TOGETHER = 500
+# With so few sources their schedule takes a few MB at most, and is sent to every task.
+BROADCAST_SOURCES = 200
 
 
 def _turns(quotas: Column) -> Column:
@@ -94,13 +96,17 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, doc_id
     quota = F.greatest(F.lit(1), F.round(FRAME * F.col("weight") / F.sum("weight").over(Window.partitionBy()))).cast("int")
     sizes = stored(sizes.select("source", F.ceil(F.col("rows") / block_documents).alias("blocks"), quota.alias("quota")))
 
+    plan = _plan(sizes)
+    if sizes.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
+
     ordinal = F.col("_before") + F.row_number().over(Window.partitionBy("source", "_bin").orderBy("_hash", "doc_id")) - 1
     block = F.floor(F.col("_ordinal") / block_documents)
     frame = F.floor(F.col("_block") / F.col("quota")).cast("int")
     kind = F.element_at(F.filter("kinds", lambda k: k["start"] <= F.col("_frame")), -1)
     turn = F.col("_kind.before") + (F.col("_frame") - F.col("_kind.start")) * F.col("_kind.turns") + F.get("_kind.own", (F.col("_block") % F.col("quota")).cast("int"))
     return (dealt.join(offsets, ["source", "_bin"]).withColumn("_ordinal", ordinal).withColumn("_block", block)
-            .join(_plan(sizes), "source").withColumn("_frame", frame).withColumn("_kind", kind)
+            .join(plan, "source").withColumn("_frame", frame).withColumn("_kind", kind)
             .select("doc_id", "source", turn.alias("turn"), (F.col("_ordinal") % block_documents).cast("int").alias("place")))
 
 

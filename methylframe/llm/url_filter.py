@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylframe.llm.bpe import Remembered
-from methylframe.llm.common import table
+from methylframe.llm.common import stored, table
 
 BLOCK, ALLOW = "block", "allow"
 RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
@@ -56,11 +56,18 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]
 
 
 def word_counts(texts: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The ``most`` commonest words (lower case, letters a-z) of a one-column table of HTML."""
+    """At most ``most`` of the commonest words (lower case, letters a-z) of a one-column table of HTML."""
     plain = F.regexp_replace(F.lower(F.col(texts.columns[0])), "<[^>]*>", " ")
     words = texts.select(F.explode(F.split(plain, "[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return {r["word"]: r["count"] for r in counts.collect()}
+    counts = stored(words.groupBy("word").count())
+    # The least count that leaves no more than ``most`` words, so that no task sends the driver words in vain.
+    least, held = 1, 0
+    for count, number in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        held += number
+        if held > most:
+            least = count + 1
+            break
+    return {r["word"]: r["count"] for r in counts.where(F.col("count") >= least).collect()}
 
 
 class Segmenter:

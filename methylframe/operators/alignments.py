@@ -138,7 +138,7 @@ def restrict_to_regions(records: DataFrame, regions: DataFrame, include=None) ->
         "_start": F.col("pos") - 1,
         "_end": F.col("pos") - 1 + sam.cigar_reference_length(F.col("cigar")),
     })
-    kept = overlap_semi_join(spanned, regions, ("_start", "_end"), ("start_pos", "end_pos"), "rname")
+    kept = overlap_semi_join(spanned.where("_end > _start"), regions, ("_start", "_end"), ("start_pos", "end_pos"), "rname")
     return kept.select(*records.columns)
 
 

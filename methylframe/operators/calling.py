@@ -312,11 +312,18 @@ def call_genotypes(pileup: DataFrame, conversion=(0.01, 0.05), reference_bias: f
     lse = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + F.exp(x["score"] - F.col("_best.score")))
     posterior = 1 / lse
     gq = F.least(F.lit(99), F.floor(-10 * F.log10(F.greatest(1 - posterior, F.lit(1e-10))))).cast("int")
+    genotype = F.col("_best.gt")
+
+    def level(pooled: str, base: str, converted: str):
+        """The pooled estimate for the allele that can be methylated: half the reads of a heterozygote are not its own."""
+        own = F.when(genotype.contains(converted), F.least(F.lit(1.0), 2 * F.col(pooled))).otherwise(F.col(pooled))
+        return F.when(genotype.contains(base), own)
+
     return step5.select(
-        "barcode", "chrom", "start_pos", F.col("ref_base").alias("ref"), F.col("_best.gt").alias("genotype"),
+        "barcode", "chrom", "start_pos", F.col("ref_base").alias("ref"), genotype.alias("genotype"),
         gq.alias("gq"), *COUNT_COLUMNS,
-        F.when(c + t > 0, F.col("_m_plus")).alias("meth_plus"),
-        F.when(g + a > 0, F.col("_m_minus")).alias("meth_minus"),
+        F.when(c + t > 0, level("_m_plus", "C", "T")).alias("meth_plus"),
+        F.when(g + a > 0, level("_m_minus", "G", "A")).alias("meth_minus"),
     )
 
 

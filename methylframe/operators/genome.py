@@ -127,7 +127,7 @@ def parse_contig_metadata(lines: DataFrame) -> DataFrame:
     """
     fields = lines.select("line_no", F.split("line", "\t").alias("f"))
     named = fields.select("line_no", F.col("f")[0].alias("chrom"),
-                          F.posexplode(F.slice("f", 2, 1 << 20)).alias("fpos", "field"))
+                          F.posexplode(F.slice("f", F.lit(2), F.size("f"))).alias("fpos", "field"))
     tagged = named.where(F.substring("field", 1, 3).isin("LN:", "M5:", "AS:", "SP:")).select(
         "chrom", "line_no", "fpos", F.substring("field", 1, 2).alias("tag"),
         F.expr("substring(field, 4)").alias("value"))

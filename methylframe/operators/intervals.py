@@ -18,8 +18,8 @@ DEFAULT_BIN = 100_000
 
 def _spread(df: DataFrame, start: str, end: str, bin_size: int) -> DataFrame:
     first = F.floor(F.col(start) / bin_size)
-    last = F.floor((F.col(end) - 1) / bin_size)
-    return df.where(F.col(end) > F.col(start)).withColumn("ibin", F.explode(F.sequence(first, last)))
+    last = F.greatest(first, F.floor((F.col(end) - 1) / bin_size))  # an empty span lies in one bin
+    return df.withColumn("ibin", F.explode(F.sequence(first, last)))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, left_span=("start_pos", "end_pos"),

@@ -98,7 +98,7 @@ def legacy_sheet(runs: DataFrame, prefix: str = "sample_"):
     Returns (rows, rejected).  Rows: run_id, barcode, name, dataset (a
     0-based counter over the run's rows), file1, file2 (basenames).
     """
-    first_n = F.size(F.get(F.get(F.col("fastqs"), 0), 0))
+    first_n = F.size(F.get(F.flatten("fastqs"), 0))
     uneven = F.exists("fastqs", lambda s: F.exists(s, lambda r: F.size(r) != first_n))
     reason = (F.when(F.size("sample_names") != F.size("fastqs"), F.lit("sample_count_mismatch"))
               .when(first_n > 2, F.lit("too_many_files"))
@@ -155,7 +155,7 @@ def portal_run_inputs(docs: DataFrame, base_url: str = "https://portal.example.o
     """
     files = F.col("files")
     kept = F.filter(files, lambda f: (f["file_format"] == "fastq") & f["status"].isin("released", "in progress"))
-    leaders = F.filter(kept, lambda f: ~(f["paired_with"].isNotNull() & (f["paired_end"] == "2")))
+    leaders = F.filter(kept, lambda f: ~(f["paired_with"].isNotNull() & (f["paired_end"].eqNullSafe("2"))))
 
     def mate_href(f):
         return F.get(F.filter(files, lambda g: g["@id"] == f["paired_with"]), 0)["href"]

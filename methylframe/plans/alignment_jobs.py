@@ -145,7 +145,7 @@ def sam_header(genome_contigs: DataFrame, samples: DataFrame, barcodes: DataFram
         F.col("contig_rank").alias("header_order"),
         F.concat(F.lit("@SQ\tSN:"), F.col("chrom"), F.lit("\tLN:"), F.col("length").cast("string")).alias("line"),
         F.lit(1).alias("_one"))
-    sq = barcodes.withColumn("_one", F.lit(1)).join(F.broadcast(sq_lines), "_one").drop("_one")
+    sq = barcodes.withColumn("_one", F.lit(1)).join(sq_lines, "_one").drop("_one")
     rg = aln.read_group_header(samples).join(barcodes, "barcode", "left_semi").select(
         "barcode", F.lit(1 << 30).alias("header_order"), "line")
     return hd.unionByName(sq).unionByName(rg)
@@ -165,9 +165,10 @@ def write_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder = run_folder(spark, "alignments", out_dir)
     if folder is None:
         return lines.select("barcode", "line", "line_index")
-    lines.select(*aln.SAM_COLUMNS, "line_index").repartitionByRange("barcode", "line_index").sortWithinPartitions(
+    rows = lines.select(*aln.SAM_COLUMNS, "line_index")
+    rows.repartitionByRange("barcode", "line_index").sortWithinPartitions(
         "barcode", "line_index").write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
-    stored = spark.read.parquet(f"{folder}/parquet")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
     header = sam_header(contigs(genome), read_table(spark, tables_dir, "sample_sheet"),
                         stored.select("barcode").distinct())
     text = header.select("barcode", F.lit(0).alias("kind"), F.col("header_order").cast("bigint").alias("idx"), "line") \

@@ -148,7 +148,7 @@ def write_calls(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         return lines.select("barcode", "line", "line_index")
     numbered.repartitionByRange("barcode", "line_index").sortWithinPartitions("barcode", "line_index") \
         .write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
-    stored = spark.read.parquet(f"{folder}/parquet")
+    stored = spark.read.schema(numbered.schema).parquet(f"{folder}/parquet")
     header = vcf_header(stored, contigs(genome))
     text = header.select("barcode", F.lit(0).alias("kind"), F.col("idx").cast("bigint").alias("idx"), "line") \
         .unionByName(vcf_lines(stored).select("barcode", F.lit(1).alias("kind"), F.col("line_index").alias("idx"),
@@ -171,7 +171,7 @@ def vcf_header(calls: DataFrame, genome_contigs: DataFrame) -> DataFrame:
         F.lit(1).alias("_one"), F.col("contig_rank").alias("rank"),
         F.concat(F.lit("##contig=<ID="), "chrom", F.lit(",length="), F.col("length").cast("string"), F.lit(">"))
         .alias("line"))
-    ctg = barcodes.withColumn("_one", F.lit(1)).join(F.broadcast(contig_lines), "_one").select(
+    ctg = barcodes.withColumn("_one", F.lit(1)).join(contig_lines, "_one").select(
         "barcode", F.lit(2).alias("idx0"), F.lpad(F.col("rank").cast("string"), 10, "0").alias("sub"), "line")
     first = barcodes.select("barcode", F.lit(0).alias("idx0"), F.lit("").alias("sub"),
                             F.lit("##fileformat=VCFv4.2").alias("line"))

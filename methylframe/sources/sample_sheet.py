@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ def read_sample_sheet_csv(spark: SparkSession, paths) -> DataFrame:
     leaves file2 NULL.  A missing Name column gives NULL names.  Empty fields
     are NULL; spaces are kept.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(
-        [paths] if isinstance(paths, str) else list(paths))
+    if not isinstance(paths, str):  # sheets may differ in their columns, so each is read by its own header
+        return reduce(DataFrame.unionByName, [read_sample_sheet_csv(spark, path) for path in paths])
+    raw = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True).csv(paths)
     cols = set(raw.columns)
 
     def pick(name):

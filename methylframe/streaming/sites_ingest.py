@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from methylframe.sources.bedmethyl import with_site_keys
 
@@ -38,4 +39,6 @@ def start_sites_ingest(spark: SparkSession, source_dir: str, schema, table_dir:
 
 def read_sites_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested sites table (only committed batches are visible)."""
-    return spark.read.parquet(table_dir).select(*INGEST_COLUMNS)
+    stored = spark.read.parquet(table_dir).schema
+    stored["barcode"].dataType = StringType()  # folder names of digits only would be read as numbers
+    return spark.read.schema(stored).parquet(table_dir).select(*INGEST_COLUMNS)

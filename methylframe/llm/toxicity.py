@@ -9,6 +9,7 @@ insults often target is not taken for an insult.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -54,9 +55,8 @@ def _slots(words: set[str], known: Remembered) -> list[int]:
     return sorted({slot for word in words for slot in known[word]})
 
 
-def _lists(rows: list[list[int]]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array([i for r in rows for i in r], pa.int32()))
+def _lists(rows: list[list[int] | None]) -> pa.Array:
+    return pa.array(rows, pa.list_(pa.int32()))
 
 
 def _associated(counts: DataFrame, toxic: int, clean: int) -> list[int]:
@@ -68,18 +68,22 @@ def _associated(counts: DataFrame, toxic: int, clean: int) -> list[int]:
             .orderBy(F.desc("s"), "slot").limit(PIECES).collect()]
 
 
-def fit_logistic(rows: list[list[int]], swapped: list[list[int]], y: np.ndarray, width: int, fairness: float = FAIRNESS) -> np.ndarray:
-    """Weights (the last is the intercept) by accelerated gradient descent on sparse presence rows."""
+def fit_logistic(rows: list[list[int]], swapped: list[list[int] | None], y: np.ndarray, width: int, fairness: float = FAIRNESS) -> np.ndarray:
+    """Weights (the last is the intercept) by accelerated gradient descent on sparse presence rows.
+
+    ``swapped`` is None for rows that name no group: they have no gap to penalise.
+    """
 
     def flat(lists):
-        return np.repeat(np.arange(len(lists)), [len(r) for r in lists]), np.array([i for r in lists for i in r], np.int64)
+        held = [(i, r) for i, r in enumerate(lists) if r is not None and len(r)]
+        return np.repeat([i for i, _ in held], [len(r) for _, r in held]).astype(np.int64), np.concatenate([[], *(r for _, r in held)]).astype(np.int64)
 
     (row, col), (other_row, other_col) = flat(rows), flat(swapped)
-    n = len(y)
+    n, names_group = len(y), np.array([r is not None for r in swapped], float)
 
     def margins(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.bincount(row, w[col], n)
-        return own + w[-1], own - np.bincount(other_row, w[other_col], n)
+        return own + w[-1], names_group * (own - np.bincount(other_row, w[other_col], n))
 
     def slope(error: np.ndarray, gap: np.ndarray) -> np.ndarray:
         pull = error + fairness * gap
@@ -112,13 +116,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, held_out, doc_id: str = "d
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "y")
     following = {t: kinds[(i + 1) % len(kinds)] for kinds in identity_terms for i, t in enumerate(kinds)}
 
-    def presence(batches):
-        known_words = Remembered(pieces)
+    def presence(batches, slots_of=pieces):
+        known_words = Remembered(slots_of)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 words = list(map(words_of, batch.column(0)[at : at + 256].to_pylist()))
                 own = [_slots(w, known_words) for w in words]
-                other = [_slots({following.get(x, x) for x in w}, known_words) if not following.keys().isdisjoint(w) else s for w, s in zip(words, own)]
+                other = [None if following.keys().isdisjoint(w) else _slots({following.get(x, x) for x in w}, known_words) for w in words]
                 yield pa.RecordBatch.from_arrays([_lists(own), _lists(other), batch.column(1)[at : at + 256]], names=["slots", "swapped", "y"])
 
     def counted(batches):
@@ -143,9 +147,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, held_out, doc_id: str = "d
         place = {slot: i for i, slot in enumerate(slots)}
 
         def selected(batches):
-            for batch in presence(batches):
-                own, other = ([[place[i] for i in row if i in place] for row in batch.column(c).to_pylist()] for c in (0, 1))
-                yield pa.RecordBatch.from_arrays([_lists(own), _lists(other), batch.column(2)], names=["slots", "swapped", "y"])
+            return presence(batches, lambda word: [place[s] for s in pieces(word) if s in place])
 
         fitted = sample.mapInArrow(selected, "slots array<int>, swapped array<int>, y double").toPandas()
         weights = fit_logistic(fitted["slots"].tolist(), fitted["swapped"].tolist(), (fitted["y"] >= 0.5).to_numpy(float), len(slots), fairness)
@@ -153,12 +155,15 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, held_out, doc_id: str = "d
 
     @F.arrow_udf("double")
     def score(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        found = Remembered(lambda word: tuple(place[s] for s in pieces(word) if s in place))
+        # Texts are cut at white space first: a run of characters that was seen before needs no search for words.
+        found = Remembered(lambda run: [place[s] for word in WORD.findall(run) for s in pieces(word) if s in place])
+        weight = weights.tolist()
         for some in column:
             margins = []
             for at in range(0, len(some), 256):
                 for text in some[at : at + 256].to_pylist():
-                    margins.append(weights[-1] + sum(weights[i] for i in {i for word in words_of(text) for i in found[word]}))
+                    present = set().union(*map(found.__getitem__, set((text or "").lower().split())))
+                    margins.append(weight[-1] + math.fsum(map(weight.__getitem__, present)))
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -40, 40))))
 
     return score

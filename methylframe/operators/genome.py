@@ -98,13 +98,13 @@ def bisulfite_seeds(tiles: DataFrame, genome_contigs: DataFrame, k: int = 20, st
                        F.substring("seq", 1, k - 1).alias("next_head"))
     ext = tiles.join(nxt, ["chrom", "tile_start"], "left").join(
         genome_contigs.select("chrom", "length"), "chrom").select(
-        "chrom", "tile_start", "length", F.concat(F.col("seq"), F.coalesce("next_head", F.lit(""))).alias("ext"))
+        "chrom", "tile_start", "length", F.concat(F.col("seq"), F.coalesce("next_head", F.lit(""))).cast("binary").alias("ext"))
     first = F.pmod(-F.col("tile_start"), F.lit(stride))
     starts = ext.select("chrom", "tile_start", "length", "ext",
                         F.explode(F.sequence(first, F.lit(tile - 1), F.lit(stride))).alias("off"))
     kmers = starts.select(
         "chrom", (F.col("tile_start") + F.col("off")).alias("pos"),
-        F.substring("ext", F.col("off") + 1, k).alias("kmer"), "length",
+        F.substring("ext", F.col("off") + 1, k).cast("string").alias("kmer"), "length",
     ).where((F.col("pos") + k <= F.col("length")) & (F.length("kmer") == k))
     both = kmers.select("chrom", "pos", F.explode(F.array(
         F.struct(F.lit("C2T").alias("conversion"), F.translate("kmer", "C", "T").alias("kmer")),

@@ -13,6 +13,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,23 @@ def pieces(word: str) -> list[int]:
     return [zlib.crc32(p.encode()) % SLOTS for p in (word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n))]
 
 
+def runs_of_pieces(place: dict[int, int]) -> Remembered:
+    """From a run of characters to the places of all its words' pieces; beginnings are looked up once for all words that share them."""
+    head = max(PREFIXES) + 1
+    starts = Remembered(lambda word: tuple(place[s] for s in pieces(word)[1:] if s in place))
+
+    def found(run: str) -> tuple[int, ...]:
+        places: list[int] = []
+        for word in WORD.findall(run):
+            places += starts[word[:head]]
+            whole = zlib.crc32(word.encode()) % SLOTS
+            if whole in place:
+                places.append(place[whole])
+        return tuple(places)
+
+    return Remembered(found)
+
+
 def words_of(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
@@ -156,13 +174,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, held_out, doc_id: str = "d
     @F.arrow_udf("double")
     def score(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Texts are cut at white space first: a run of characters that was seen before needs no search for words.
-        found = Remembered(lambda run: [place[s] for word in WORD.findall(run) for s in pieces(word) if s in place])
+        found = runs_of_pieces(place)
         weight = weights.tolist()
         for some in column:
             margins = []
             for at in range(0, len(some), 256):
                 for text in some[at : at + 256].to_pylist():
-                    present = set().union(*map(found.__getitem__, set((text or "").lower().split())))
+                    present = set(chain.from_iterable(map(found.__getitem__, set((text or "").lower().split()))))
                     margins.append(weight[-1] + math.fsum(map(weight.__getitem__, present)))
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -40, 40))))
 

@@ -200,6 +200,13 @@ def test_toxicity_and_neutral_group_mentions(spark):
     assert held_out_accuracy(toxicity.toxicity_scores(docs_of(spark, texts), table, F.col("doc_id") % 5 == 1).collect(), labels) > 0.9
 
 
+def test_pieces_of_a_run_are_those_of_its_words():
+    place = {slot: i for i, slot in enumerate(s for w in ("garden", "gar", "straße", "rivers") for s in toxicity.pieces(w))}
+    found = toxicity.runs_of_pieces(place)
+    for run in ("garden,gardener", "gar", "gard", "(straße)rivers9river", "", "--", "other"):
+        assert sorted(found[run]) == sorted(place[s] for w in toxicity.WORD.findall(run) for s in toxicity.pieces(w) if s in place)
+
+
 def test_url_parts_rules_and_words(spark):
     urls = {"HTTP://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://x.net?q=/": ("x.net", "", None, "allow"),
             "http://x.net/a#b": ("x.net", "/a", "net/", "block"), "http://example.com/de/": ("example.com", "/de/", "example.com/de/", "block"),

@@ -82,7 +82,7 @@ def sequence_dictionary(genome_contigs: DataFrame, tiles: DataFrame, assembly: s
         F.col("file_name").alias("uri"))
 
 
-def bisulfite_seeds(tiles: DataFrame, genome_contigs: DataFrame, k: int = 20, stride: int = 4,
+def bisulfite_seeds(tiles: DataFrame, k: int = 20, stride: int = 4,
                     max_count: int = 100, tile: int = 4096, salt: int = 16) -> DataFrame:
     """Sampled k-mers of the C->T and G->A converted genome: conversion, kmer, chrom, pos.
 
@@ -96,21 +96,20 @@ def bisulfite_seeds(tiles: DataFrame, genome_contigs: DataFrame, k: int = 20, st
     """
     nxt = tiles.select("chrom", (F.col("tile_start") - tile).alias("tile_start"),
                        F.substring("seq", 1, k - 1).alias("next_head"))
-    ext = tiles.join(nxt, ["chrom", "tile_start"], "left").join(
-        genome_contigs.select("chrom", "length"), "chrom").select(
-        "chrom", "tile_start", "length", F.concat(F.col("seq"), F.coalesce("next_head", F.lit(""))).cast("binary").alias("ext"))
-    first = F.pmod(-F.col("tile_start"), F.lit(stride))
-    starts = ext.select("chrom", "tile_start", "length", "ext",
-                        F.explode(F.sequence(first, F.lit(tile - 1), F.lit(stride))).alias("off"))
-    kmers = starts.select(
-        "chrom", (F.col("tile_start") + F.col("off")).alias("pos"),
-        F.substring("ext", F.col("off") + 1, k).cast("string").alias("kmer"), "length",
-    ).where((F.col("pos") + k <= F.col("length")) & (F.length("kmer") == k))
-    both = kmers.select("chrom", "pos", F.explode(F.array(
-        F.struct(F.lit("C2T").alias("conversion"), F.translate("kmer", "C", "T").alias("kmer")),
-        F.struct(F.lit("G2A").alias("conversion"), F.translate("kmer", "G", "A").alias("kmer")),
-    )).alias("s")).select("s.conversion", "s.kmer", "chrom", F.col("pos").cast("bigint").alias("pos"))
-    clean = both.where(F.col("kmer").rlike(r"^[ACGT]+$"))
+    # Whole tiles are converted, so that a k-mer is only cut out.  Cutting from bytes needs no walk over characters.
+    plain = F.regexp_replace(F.concat(F.col("seq"), F.coalesce("next_head", F.lit(""))), "[^ACGT]", "N")
+    ext = tiles.join(nxt, ["chrom", "tile_start"], "left").select("chrom", "tile_start", plain.alias("ext"))
+    both = ext.select("chrom", "tile_start", F.explode(F.array(
+        F.struct(F.lit("C2T").alias("conversion"), F.translate("ext", "C", "T").cast("binary").alias("ext")),
+        F.struct(F.lit("G2A").alias("conversion"), F.translate("ext", "G", "A").cast("binary").alias("ext")),
+    )).alias("s")).select("chrom", "tile_start", "s.*")
+    first = F.pmod(-F.col("tile_start"), F.lit(stride)).cast("int")
+    last = F.least(F.length("ext") - k, F.lit(tile - 1))
+    # k-mers are cut before the explode, which would copy the tile into every row.
+    cut = F.transform(F.sequence(first, last, F.lit(stride)), lambda o: F.struct(
+        (F.col("tile_start") + o).cast("bigint").alias("pos"), F.substring(F.col("ext"), o + 1, F.lit(k)).cast("string").alias("kmer")))
+    clean = both.where(last >= first).select("conversion", "chrom", F.explode(cut).alias("s")).select(
+        "conversion", "s.kmer", "chrom", "s.pos").where(~F.contains("kmer", F.lit("N")))
     over = clean.groupBy("conversion", "kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_count)
     salted_over = over.select("conversion", "kmer", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
     salted = clean.withColumn("_salt", F.pmod(F.xxhash64("chrom", "pos"), F.lit(salt)).cast("int"))

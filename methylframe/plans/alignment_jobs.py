@@ -113,12 +113,10 @@ def mapping_qc(records: DataFrame, genome_contigs: DataFrame, reports: DataFrame
 
 
 def mapping_qc_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mapping QC per sample; writes each sample's merged QC JSON when an output folder is known."""
+    """Mapping QC per sample; writes each sample's merged QC JSON."""
     result = mapping_qc(_records(spark, tables_dir), contigs(_genome(spark, tables_dir)),
                         read_table(spark, tables_dir, "qc_reports"))
     folder = run_folder(spark, "mapping_qc", out_dir)
-    if folder is None:
-        return result
     result.write.mode("errorifexists").parquet(f"{folder}/summary")
     stored = spark.read.parquet(f"{folder}/summary")
     write_lines(stored.where(F.col("report").isNotNull()).withColumnRenamed("report", "line"),
@@ -151,28 +149,28 @@ def sam_header(genome_contigs: DataFrame, samples: DataFrame, barcodes: DataFram
     return hd.unionByName(sq).unionByName(rg)
 
 
-def write_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Coordinate-sorted alignments per sample as SAM text (with header) and as Parquet.
-
-    Returns barcode, line and line_index (the line's place among the file's
-    data lines).  With an output folder, the rows are read back from the
-    written Parquet copy.
-    """
-    genome = _genome(spark, tables_dir)
-    records = _records(spark, tables_dir)
-    ranked = aln.coordinate_sort(records, contig_headers(genome))
-    lines = sam_lines(ranked).withColumnRenamed("sort_index", "line_index")
-    folder = run_folder(spark, "alignments", out_dir)
-    if folder is None:
-        return lines.select("barcode", "line", "line_index")
-    rows = lines.select(*aln.SAM_COLUMNS, "line_index")
+def write_alignment_files(records: DataFrame, genome_lines: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
+    """Write coordinate-sorted records per sample as Parquet and as SAM text with header; returns the sorted records."""
+    spark = records.sparkSession
+    rows = aln.coordinate_sort(records, contig_headers(genome_lines)).withColumnRenamed("sort_index", "line_index").select(
+        *aln.SAM_COLUMNS, "line_index")
     rows.repartitionByRange("barcode", "line_index").sortWithinPartitions(
         "barcode", "line_index").write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
-    header = sam_header(contigs(genome), read_table(spark, tables_dir, "sample_sheet"),
-                        stored.select("barcode").distinct())
+    header = sam_header(contigs(genome_lines), samples, stored.select("barcode").distinct())
     text = header.select("barcode", F.lit(0).alias("kind"), F.col("header_order").cast("bigint").alias("idx"), "line") \
         .unionByName(sam_lines(stored).select("barcode", F.lit(1).alias("kind"), F.col("line_index").alias("idx"),
                                                "line"))
     write_lines(text, f"{folder}/sam", ["barcode"], ["kind", "idx"])
+    return stored
+
+
+def write_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coordinate-sorted alignments per sample as SAM text (with header) and as Parquet.
+
+    Returns barcode, line and line_index (the line's place among the file's
+    data lines), read back from the written Parquet copy.
+    """
+    stored = write_alignment_files(_records(spark, tables_dir), _genome(spark, tables_dir),
+                                   read_table(spark, tables_dir, "sample_sheet"), run_folder(spark, "alignments", out_dir))
     return sam_lines(stored).select("barcode", "line", "line_index")

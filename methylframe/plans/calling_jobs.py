@@ -72,8 +72,6 @@ def extract_methylation(spark: SparkSession, calls: DataFrame, out_dir: str | No
     """
     cyt = calling.cytosine_calls(calls, phred_threshold)
     folder = run_folder(spark, "extraction", out_dir)
-    if folder is None:
-        return calling.to_bedmethyl(cyt).select(*EXTRACTION_COLUMNS)
     cyt.write.mode("errorifexists").parquet(f"{folder}/cytosines")
     stored = spark.read.parquet(f"{folder}/cytosines")
     beds = calling.to_bedmethyl(stored)
@@ -144,8 +142,6 @@ def write_calls(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         "_rank", "_bin", "contig_rank")
     lines = vcf_lines(numbered)
     folder = run_folder(spark, "calls", out_dir)
-    if folder is None:
-        return lines.select("barcode", "line", "line_index")
     numbered.repartitionByRange("barcode", "line_index").sortWithinPartitions("barcode", "line_index") \
         .write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
     stored = spark.read.schema(numbered.schema).parquet(f"{folder}/parquet")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from methylframe.operators import genome as gen
 from methylframe.plans.outputs import run_folder
+from methylframe.session import stored
 from methylframe.sinks.files import write_lines, write_sorted_text
-from methylframe.sources.fasta import contigs, scan_fasta as fasta_tiles
+from methylframe.sources.fasta import contigs, contigs_of_tiles, scan_fasta as fasta_tiles
 from methylframe.tables import read_table
 
 # The assembly and spike-in files of a run, and the tags the dictionary carries by default.
@@ -26,14 +27,13 @@ def scan_fasta(spark: SparkSession, tables_dir: str, tile: int = 4096) -> DataFr
 
 
 def contig_group_beds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Calling groups as whole-contig intervals; writes one BED3 per group when an output folder is known."""
+    """Calling groups as whole-contig intervals; writes one BED3 per group."""
     cg = contigs(_genome(spark, tables_dir))
     groups = gen.contig_groups(cg)
     folder = run_folder(spark, "contig_groups", out_dir)
-    if folder is not None:
-        ranked = groups.join(cg.select("chrom", "contig_rank"), "chrom")
-        write_sorted_text(ranked, folder, ["pool"], ["contig_rank"], ["chrom", "start_pos", "end_pos"],
-                          compression=None)
+    ranked = groups.join(cg.select("chrom", "contig_rank"), "chrom")
+    write_sorted_text(ranked, folder, ["pool"], ["contig_rank"], ["chrom", "start_pos", "end_pos"],
+                      compression=None)
     return groups
 
 
@@ -46,46 +46,43 @@ def add_control_contigs(spark: SparkSession, tables_dir: str, main: str = MAIN_G
 def sequence_dictionary(spark: SparkSession, tables_dir: str, assembly: str | None = "GRCh38",
                         species: str | None = "Homo_sapiens") -> DataFrame:
     genome = _genome(spark, tables_dir)
-    return gen.sequence_dictionary(contigs(genome), fasta_tiles(genome), assembly, species)
+    tiles = stored(fasta_tiles(genome))
+    return gen.sequence_dictionary(contigs_of_tiles(genome, tiles), tiles, assembly, species)
 
 
 def genome_index_build(spark: SparkSession, tables_dir: str, assembly: str | None = "GRCh38",
                        species: str | None = "Homo_sapiens", out_dir: str | None = None) -> DataFrame:
     """Index the genome once: sizes, sequence dictionary, stored tiles and bisulfite seeds.
 
-    Returns the dictionary rows.  With an output folder, also writes the
+    Returns the dictionary rows.  Also writes the
     two-column sizes file, the dictionary as SAM header lines, the tiles and
     the seed table as Parquet.
     """
     genome = _genome(spark, tables_dir)
-    cg = contigs(genome)
     folder = run_folder(spark, "genome_index", out_dir)
-    if folder is None:
-        return gen.sequence_dictionary(cg, fasta_tiles(genome), assembly, species)
     fasta_tiles(genome).write.mode("errorifexists").parquet(f"{folder}/tiles")
     tiles = spark.read.parquet(f"{folder}/tiles")
-    cg.write.mode("errorifexists").parquet(f"{folder}/contigs")
+    contigs_of_tiles(genome, tiles).write.mode("errorifexists").parquet(f"{folder}/contigs")
     cg = spark.read.parquet(f"{folder}/contigs")
     dictionary = gen.sequence_dictionary(cg, tiles, assembly, species)
     dictionary.write.mode("errorifexists").parquet(f"{folder}/dictionary")
-    stored = spark.read.parquet(f"{folder}/dictionary")
-    sizes = stored.select(F.lit("genome").alias("g"), "contig_rank",
+    written = spark.read.parquet(f"{folder}/dictionary")
+    sizes = written.select(F.lit("genome").alias("g"), "contig_rank",
                           F.concat_ws("\t", "chrom", F.col("length").cast("string")).alias("line"))
     write_lines(sizes, f"{folder}/sizes", ["g"], ["contig_rank"])
-    sq = stored.select(F.lit("genome").alias("g"), "contig_rank", F.concat_ws(
+    sq = written.select(F.lit("genome").alias("g"), "contig_rank", F.concat_ws(
         "\t", F.lit("@SQ"), F.concat(F.lit("SN:"), "chrom"), F.concat(F.lit("LN:"), F.col("length").cast("string")),
         F.concat(F.lit("M5:"), "md5"), F.concat(F.lit("UR:file:"), "uri"),
         F.concat(F.lit("AS:"), "assembly"), F.concat(F.lit("SP:"), "species")).alias("line"))
     write_lines(sq, f"{folder}/dict", ["g"], ["contig_rank"])
-    gen.bisulfite_seeds(tiles, cg).write.mode("errorifexists").partitionBy("conversion").parquet(f"{folder}/seeds")
-    return stored
+    gen.bisulfite_seeds(tiles).write.mode("errorifexists").partitionBy("conversion").parquet(f"{folder}/seeds")
+    return written
 
 
 def bisulfite_seeds(spark: SparkSession, tables_dir: str, k: int = 20, stride: int = 4, max_count: int = 100
                     ) -> DataFrame:
     """The bisulfite seed table of the genome."""
-    genome = _genome(spark, tables_dir)
-    return gen.bisulfite_seeds(fasta_tiles(genome), contigs(genome), k, stride, max_count)
+    return gen.bisulfite_seeds(stored(fasta_tiles(_genome(spark, tables_dir))), k, stride, max_count)
 
 
 def metadata_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,12 @@ from pyspark.sql import SparkSession
 from methylframe.session import output_dir
 
 
-def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str | None:
+def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A new folder for one run of ``job``: ``<out_dir>/<job>/<timestamp>-<id>``.
 
     Every run writes to its own folder, so no earlier output is ever replaced
-    or removed.  Returns None when no output location is known.
+    or removed.
     """
     base = out_dir or output_dir(spark)
-    if not base:
-        return None
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base.rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"

@@ -72,8 +72,6 @@ def replicate_correlation_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 def _store_matrix(spark: SparkSession, long: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     folder = run_folder(spark, job, out_dir)
-    if folder is None:
-        return long
     long.write.mode("errorifexists").parquet(f"{folder}/long")
     stored = spark.read.parquet(f"{folder}/long")
     write_lines(correlation_matrix_lines(stored), f"{folder}/matrix", ["experiment"], ["line_order", "row_label"])
@@ -95,12 +93,10 @@ def run_replicate_correlation(spark: SparkSession, bedmethyl_paths, sheet_path:
 def legacy_pair_correlation_qc(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Named QC record of the replicate correlation of each two-replicate experiment.
 
-    Writes one QC JSON file per experiment when an output folder is known.
+    Writes one QC JSON file per experiment.
     """
     result = correlation.legacy_pair_correlation_qc(load_sites(spark, tables_dir), _sheet(spark, tables_dir))
     folder = run_folder(spark, "pair_correlation_qc", out_dir)
-    if folder is None:
-        return result
     result.write.mode("errorifexists").parquet(f"{folder}/records")
     stored = spark.read.parquet(f"{folder}/records")
     write_lines(stored.where(F.col("qc_json").isNotNull()).withColumnRenamed("qc_json", "line"),
@@ -136,13 +132,11 @@ def methylc_coverage_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     """methylC table per sample plus per-strand coverage tracks over all contexts.
 
     Returns the coverage track rows; writes the methylC files (with index) and
-    the coverage_pos / coverage_neg bedGraphs when an output folder is known.
+    the coverage_pos / coverage_neg bedGraphs.
     """
     methylc = tracks.methylc_table(load_sites(spark, tables_dir))
     coverage = tracks.coverage_tracks(methylc, by_strand=True)
     folder = run_folder(spark, "methylc_coverage", out_dir)
-    if folder is None:
-        return coverage
     write_methylc(spark, methylc, folder)
     write_tracks(coverage, f"{folder}/coverage")
     return coverage
@@ -153,8 +147,7 @@ def cpg_coverage_track(spark: SparkSession, tables_dir: str, out_dir: str | None
     methylc = tracks.methylc_table(load_sites(spark, tables_dir))
     coverage = tracks.coverage_tracks(methylc, contexts=["CG"], by_strand=False)
     folder = run_folder(spark, "cpg_coverage", out_dir)
-    if folder is not None:
-        write_tracks(coverage, folder)
+    write_tracks(coverage, folder)
     return coverage
 
 
@@ -169,8 +162,6 @@ def signal_tracks_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     sites = load_sites(spark, tables_dir)
     result = tracks.context_signal_tracks(sites)
     folder = run_folder(spark, "signal_tracks", out_dir)
-    if folder is None:
-        return result
     write_tracks(result, f"{folder}/bedgraph")
     stored = (result.repartitionByRange("barcode", "track", "chrom", "start_pos")
               .sortWithinPartitions("barcode", "track", "chrom", "start_pos"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every cohort job relies on: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join keys.
@@ -29,24 +31,36 @@ def build_session(master: str | None = None, app_name: str = "methylframe", **co
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    return found or spark.conf.get("spark.checkpoint.dir", None)
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share for intermediate tables.
+
+    Where the session names none, a session on one machine takes a temporary
+    folder for good; on a cluster that is an error, as executors don't share
+    local folders.
+    """
+    found = checkpoint_dir(spark)
+    if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Name a folder that all executors share in spark.checkpoint.dir")
+        found = tempfile.mkdtemp(prefix="methylframe-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
+    return found
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, so that later steps read it instead of computing it again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
-def output_dir(spark: SparkSession) -> str | None:
+def output_dir(spark: SparkSession) -> str:
     """Where jobs write their files when the caller names no folder.
 
-    ``methylframe.output.dir`` wins; otherwise a sub-folder of the shared
-    checkpoint folder is used.  With neither set, jobs return their rows
-    without writing.
+    That is ``methylframe.output.dir``, or else a folder below the shared one.
     """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    shared = checkpoint_dir(spark)
-    if shared:
-        return shared.rstrip("/") + "/methylframe-output"
-    return None
+    return configured.rstrip("/") if configured else shared_dir(spark).rstrip("/") + "/methylframe-output"

@@ -111,6 +111,13 @@ def contigs(genome_lines: DataFrame) -> DataFrame:
     )
 
 
+def contigs_of_tiles(genome_lines: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The same rows as ``contigs``, with lengths added up from tiles that are at hand."""
+    lengths = tiles.groupBy("contig_rank").agg(F.sum(F.length("seq")).alias("length"))
+    return contig_headers(genome_lines).join(lengths, "contig_rank", "left").select(
+        "chrom", "contig_rank", F.coalesce("length", F.lit(0)).cast("bigint").alias("length"), "file_name", "description")
+
+
 def scan_fasta(genome_lines: DataFrame, tile: int = 4096) -> DataFrame:
     """Upper-cased fixed-width tiles: chrom, contig_rank, tile_start, seq.
 

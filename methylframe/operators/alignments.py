@@ -104,7 +104,7 @@ def coordinate_sort(records: DataFrame, contigs: DataFrame) -> DataFrame:
     known ones, and unplaced records ('*') come last.
     """
     keyed = with_sort_keys(records, contigs)
-    numbered = ordinal_within(keyed, ["barcode"], ["_unplaced", "_rank", "rname", "_bin"], ["pos", "qname", "flag"],
+    numbered = ordinal_within(keyed, ["barcode"], ["_unplaced", "_rank", "rname", "_bin"], "pos",
                               name="sort_index")
     return numbered.drop("_unplaced", "_rank", "_bin", "contig_rank")
 

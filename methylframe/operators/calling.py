@@ -68,7 +68,7 @@ def merge_calls(calls: DataFrame, contig_ranks: DataFrame, bin_size: int = 1 <<
         "_rank": F.coalesce(F.col("contig_rank"), F.lit(1 << 30)),
         "_bin": F.floor(F.col("pos") / bin_size),
     })
-    numbered = ordinal_within(keyed, ["barcode"], ["pool", "_rank", "chrom", "_bin"], ["pos"], "merge_index")
+    numbered = ordinal_within(keyed, ["barcode"], ["pool", "_rank", "chrom", "_bin"], "pos", "merge_index")
     return numbered.drop("_rank", "_bin", "contig_rank")
 
 
@@ -91,7 +91,6 @@ def cytosine_calls(calls: DataFrame, phred_threshold: int = 10) -> DataFrame:
     so no window spans a contig.  Keeps ``ref`` and ``context5`` beside the
     site columns.
     """
-    calls = calls.dropDuplicates()
     gq, gt = F.col("gq"), F.col("genotype")
     conf = _confident(gq, phred_threshold)
     plus = (gt == "CC") & conf & ((F.col("c2t_c") + F.col("c2t_t")) > 0)
@@ -194,7 +193,6 @@ def strand_tracks_from_bedmethyl(sites: DataFrame) -> DataFrame:
 
 def conversion_rate(calls: DataFrame, control: str = "ctl_phage") -> DataFrame:
     """Per sample, the converted share of cytosine observations on the unmethylated control contig."""
-    calls = calls.dropDuplicates()
     on_c = (F.col("chrom") == control) & (F.col("ref") == "C")
     on_g = (F.col("chrom") == control) & (F.col("ref") == "G")
     agg = calls.groupBy("barcode").agg(
@@ -210,7 +208,7 @@ def conversion_rate(calls: DataFrame, control: str = "ctl_phage") -> DataFrame:
 
 def calling_report(calls: DataFrame) -> DataFrame:
     """Per sample and contig group, and per sample overall ('all'): counts of calls, variants and means."""
-    calls = calls.dropDuplicates().withColumn("pool", pool_of(F.col("chrom")))
+    calls = calls.withColumn("pool", pool_of(F.col("chrom")))
     called = F.col("genotype").isNotNull()
     alts = F.split(F.col("alt"), ",")
     variant = called & (F.col("alt") != ".") & F.exists(alts, lambda a: F.instr(F.col("genotype"), a) > 0)

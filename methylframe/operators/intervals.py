@@ -62,20 +62,38 @@ def query_regions(sites: DataFrame, regions: DataFrame, bin_size: int = DEFAULT_
         "region_start", "region_end")
 
 
-def region_methylation_levels(sites: DataFrame, regions: DataFrame, min_coverage: int = 10,
-                              bin_size: int = DEFAULT_BIN) -> DataFrame:
-    """Mean and coverage-weighted CpG methylation per sample and region."""
-    cpg = sites.where((F.col("context") == "CG") & F.col("strand").isin("+", "-")
-                      & (F.col("coverage") >= min_coverage))
-    hits = query_regions(cpg, regions, bin_size)
+def _levels_by_region(cpg: DataFrame, regions: DataFrame, bin_size: int) -> DataFrame:
     pct, cov = F.col("methylation_pct"), F.col("coverage")
-    return hits.groupBy("barcode", "chrom", "region_start", "region_end").agg(
+    return query_regions(cpg, regions, bin_size).groupBy("barcode", "chrom", "region_start", "region_end").agg(
         F.count(F.lit(1)).alias("n_sites"),
         F.avg(pct / 100.0).alias("mean_level"),
         F.try_divide(F.sum(pct * cov), F.sum(cov) * 100.0).alias("weighted_level"),
     )
 
 
+def region_methylation_levels(sites: DataFrame, regions: DataFrame, min_coverage: int = 10,
+                              bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Mean and coverage-weighted CpG methylation per sample and region."""
+    cpg = sites.where((F.col("context") == "CG") & F.col("strand").isin("+", "-")
+                      & (F.col("coverage") >= min_coverage))
+    return _levels_by_region(cpg, regions, bin_size)
+
+
+def strandless_region_levels(sites: DataFrame, regions: DataFrame, min_coverage: int = 10,
+                             bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """The same levels with all reads of a CpG taken together first, whichever strand and row they are in.
+
+    ``min_coverage`` applies to the CpG's summed coverage.
+    """
+    start = F.when(F.col("strand") == "+", F.col("start_pos")).otherwise(F.col("start_pos") - 1)
+    cpg = (sites.where((F.col("context") == "CG") & F.col("strand").isin("+", "-"))
+           .groupBy("barcode", "context", "chrom", start.alias("start_pos"))
+           .agg(F.sum(F.col("methylation_pct") * F.col("coverage")).alias("weighted"), F.sum("coverage").alias("coverage"))
+           .where(F.col("coverage") >= min_coverage)
+           .withColumns({"end_pos": F.col("start_pos") + 2, "strand": F.lit("."), "methylation_pct": F.try_divide("weighted", "coverage")}))
+    return _levels_by_region(cpg, regions, bin_size)
+
+
 def max_span(df: DataFrame, start: str, end: str) -> int:
     """The longest span in ``df`` (one aggregated number), a proven bound for the semi join below."""
     found = df.agg(F.max(F.col(end) - F.col(start)).alias("m")).first()

@@ -97,18 +97,15 @@ def report_cells(html: str, headings) -> list[tuple[str, int, int, str]]:
     tree.feed(html or "")
     tree.close()
     found = {}
-    stack = [tree.root]
+    stack = [(tree.root, [])]  # nodes in document order, each with the siblings behind it
     while stack:
-        node = stack.pop()
+        node, later = stack.pop()
+        if node.tag == "h1" and (heading := _text(node).strip()) in headings:
+            table = next((k for k in later if k.tag == "table"), None)
+            if table is not None:
+                found[heading] = table
         kids = [c for c in node.children if not isinstance(c, str)]
-        for i, child in enumerate(kids):
-            if child.tag == "h1":
-                heading = _text(child).strip()
-                if heading in headings:
-                    table = next((k for k in kids[i + 1:] if k.tag == "table"), None)
-                    if table is not None:
-                        found[heading] = table
-        stack.extend(kids)
+        stack.extend((kids[i], kids[i + 1 :]) for i in reversed(range(len(kids))))
     cells = []
     for heading, table in found.items():
         for r, tr in enumerate(_elements(table, "tr")):

@@ -98,12 +98,12 @@ def methylation_extraction(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def conversion_rate(spark: SparkSession, tables_dir: str, control: str = "ctl_phage") -> DataFrame:
     """Bisulfite conversion efficiency per sample on the unmethylated control contig."""
-    return calling.conversion_rate(typed_calls(spark, tables_dir), control)
+    return calling.conversion_rate(_distinct_typed(spark, tables_dir), control)
 
 
 def calling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, variants and means per sample and contig group."""
-    return calling.calling_report(typed_calls(spark, tables_dir))
+    return calling.calling_report(_distinct_typed(spark, tables_dir))
 
 
 def merge_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def write_calls(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         "_rank": F.coalesce(F.col("contig_rank"), F.lit(1 << 30)), "_bin": F.floor(F.col("pos") / (1 << 20))})
     from methylframe.functions.ordinal import ordinal_within
 
-    numbered = ordinal_within(keyed, ["barcode"], ["_rank", "chrom", "_bin"], ["pos"], "line_index").drop(
+    numbered = ordinal_within(keyed, ["barcode"], ["_rank", "chrom", "_bin"], "pos", "line_index").drop(
         "_rank", "_bin", "contig_rank")
     lines = vcf_lines(numbered)
     folder = run_folder(spark, "calls", out_dir)

@@ -109,9 +109,11 @@ def cohort_wide_correlation(spark: SparkSession, tables_dir: str, min_coverage:
     return correlation.cohort_wide_correlation(load_sites(spark, tables_dir), min_coverage)
 
 
-def methylc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-column methylC table of every sample."""
-    return tracks.methylc_table(load_sites(spark, tables_dir))
+def methylc_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The seven-column methylC table of every sample, also written as one BED per sample."""
+    table = tracks.methylc_table(load_sites(spark, tables_dir))
+    write_methylc(spark, table, run_folder(spark, "methylc", out_dir))
+    return table
 
 
 def write_methylc(spark: SparkSession, methylc: DataFrame, folder: str) -> None:
@@ -204,6 +206,13 @@ def region_methylation_levels(spark: SparkSession, tables_dir: str, regions: Dat
     return intervals.region_methylation_levels(load_sites(spark, tables_dir), regions, min_coverage)
 
 
+def region_methylation_levels_strandless(spark: SparkSession, tables_dir: str, regions: DataFrame | None = None,
+                                         min_coverage: int = 10) -> DataFrame:
+    """CpG methylation per sample and region, with both strands of each CpG combined first."""
+    regions = regions if regions is not None else default_regions(spark, tables_dir)
+    return intervals.strandless_region_levels(load_sites(spark, tables_dir), regions.distinct(), min_coverage)
+
+
 def validate_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal-track rows breaking a track converter's rules, with the rule."""
     signal = tracks.context_signal_tracks(load_sites(spark, tables_dir))

@@ -75,7 +75,7 @@ def scan_bedmethyl(spark: SparkSession, paths, header: bool = True) -> DataFrame
         .option("nullValue", "")
         .option("enforceSchema", "true")
         .csv(list(paths))
-        .withColumn("file_path", F.col("_metadata.file_path"))
+        .withColumn("file_path", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))  # a '+' in a name is no space
     )
     keyed = with_site_keys(raw)
     return keyed.select(*SITE_COLUMNS)

@@ -1,12 +1,14 @@
 """Legal input that is easy to get wrong: folders as tables, empty spans, odd names, digits-only barcodes."""
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
-from methylframe.operators import alignments, calling, genome, intervals, manifests
+from methylframe.operators import alignments, calling, genome, intervals, manifests, reports
 from methylframe.plans import cohort_jobs
-from methylframe.sources import checksums, sample_sheet
+from methylframe.functions.ordinal import ordinal_within
+from methylframe.sources import bedmethyl, checksums, sample_sheet
 
 
 def test_ingest_reads_a_folder_table_once(spark, small_tables_dir, scratch_dir):
@@ -74,3 +76,38 @@ def test_every_metadata_field_counts(spark):
     fields = "\t".join(["chr1", *(f"XX:{i}" for i in range(50)), "LN:7"])
     lines = spark.createDataFrame([(1, fields), (2, "")], "line_no long, line string")
     assert genome.parse_contig_metadata(lines).where("chrom = 'chr1'").count() == 1
+
+
+def test_ordinals_at_one_crowded_position(spark):
+    rows = spark.range(1_000_000).select(F.lit("s").alias("sample"), F.lit(0).alias("bin"), F.when(F.col("id") < 999_990, 5).otherwise(F.col("id") - 999_000).alias("pos"), "id")
+    found = ordinal_within(rows.unionByName(rows.limit(1).withColumn("bin", F.lit(1))), ["sample"], ["bin"], "pos")
+    n, distinct, low, high = found.agg(F.count("*"), F.count_distinct("ordinal"), F.min("ordinal"), F.max("ordinal")).first()
+    assert (n, distinct, low, high) == (1_000_001, 1_000_001, 0, 1_000_000)
+    assert [r.pos for r in found.where("ordinal >= 999990").orderBy("ordinal").collect()] == [*range(990, 1000), 5]
+
+
+def test_the_last_heading_in_the_document_wins():
+    page = "<div><h1>A</h1><table><tr><td>1</td></tr></table></div><div><h1>A</h1><table><tr><td>2</td></tr></table></div><h1>A</h1>"
+    assert reports.report_cells(page, ["A"]) == [("A", 0, 0, "2")]
+
+
+def test_records_that_differ_only_in_untyped_fields_both_count(spark):
+    columns = "barcode string, chrom string, pos long, id string, ref string, alt string, qual double, filter string, info string, format string, sample string"
+    rows = [("s", "chr1", 5, i, "C", ".", 9.0, "PASS", ".", "GT:DP", "0/0:4") for i in ("x", "y")]
+    report = calling.calling_report(calling.scan_vcf(spark.createDataFrame(rows, columns)))
+    assert {r.pool: r.records for r in report.collect()} == {"chr1": 2, "all": 2}
+
+
+def test_barcodes_come_from_the_plain_file_name(spark, scratch_dir):
+    fields = ["c", "1", "2", ".", "4", "+", "1", "2", "0,0,0", "4", "50.0", "CC", "CC", "9.0"]
+    with gzip.open(f"{scratch_dir}/A b%+_cpg.bed.gz", "wt") as file:
+        file.write("header\n" + "\t".join(fields) + "\n")
+    found = bedmethyl.scan_bedmethyl(spark, scratch_dir).first()
+    assert (found.barcode, found.context, found.coverage) == ("A b%+", "CG", 4)
+
+
+def test_strands_of_a_cpg_are_combined(spark):
+    rows = [("s", "CG", "c", 10, 11, "+", 6, 50.0), ("s", "CG", "c", 11, 12, "-", 6, 100.0), ("s", "CG", "c", 30, 31, "+", 9, 10.0), ("s", "CHG", "c", 12, 13, "+", 50, 10.0)]
+    sites = spark.createDataFrame(rows, "barcode string, context string, chrom string, start_pos long, end_pos long, strand string, coverage long, methylation_pct double")
+    regions = spark.createDataFrame([("c", 11, 100)], "chrom string, region_start long, region_end long")
+    assert [tuple(r)[4:] for r in intervals.strandless_region_levels(sites, regions).collect()] == [(1, 0.75, 0.75)]

@@ -9,6 +9,7 @@ from methylframe.operators import calling
 from methylframe.operators import pileup as pile
 from methylframe.plans.alignment_jobs import usable_records
 from methylframe.plans.outputs import run_folder
+from methylframe.session import stored
 from methylframe.sinks.files import write_lines, write_sorted_text
 from methylframe.sources.checksums import write_md5_sidecars
 from methylframe.sources.fasta import contig_headers, contigs, scan_fasta
@@ -195,7 +196,7 @@ def scatter_gather_calling(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark runs every (sample, group) partition in parallel; the gather is the
     merge order, with ``pool`` and ``merge_index`` added.
     """
-    called = call_genotypes(spark, tables_dir)
+    called = stored(call_genotypes(spark, tables_dir))  # the merge order counts the calls before it numbers them
     as_records = called.withColumn("pos", F.col("start_pos") + 1)
     ranks = contig_headers(read_table(spark, tables_dir, "genome_lines"))
     return calling.merge_calls(as_records, ranks).drop("pos")

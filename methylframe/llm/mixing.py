@@ -1,73 +1,74 @@
-"""Interleaving of sources to target weights by proportionate-fair scheduling.
+"""Interleaving of sources to target weights by worst-case fair queueing.
 
-Each source's documents form blocks, in an order shuffled by a hash.  Turns
-are dealt in frames, in which a source has a whole number of blocks, its
-quota.  Block k of a source with quota q in a frame of n turns is released at
-turn floor(k * n / q) and due by turn ceil((k + 1) * n / q); of the released
-blocks, the one due first goes next.  So at every turn each source has had its
-weight's share to within less than one block.
+Each source's documents form blocks, in an order shuffled by a hash.  Dealt in
+arbitrarily small parts, every source would get its weight's share of each
+turn, and block k of a source of weight w would begin when the parts dealt per
+unit of weight reach k / w and end when they reach (k + 1) / w.  A block may go
+once it has begun there, and of these the one that ends first goes next.  So at
+every turn each source has had its exact share to within less than one block,
+however long the mix is.
 
 A source that runs out leaves its turns to the others, whose shares keep their
-proportions.  Few kinds of frames exist, two for each source at most, so the
-schedule is worked out for these only, and every document looks its turn up.
+proportions.  Only the sizes of the sources are needed to work the turns out;
+they are stored piece by piece, and every document looks its block's turn up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import heapq
+from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from methylframe.llm.common import once, stored, table
+from methylframe.llm.common import stored, table
 
-FRAME = 500
+# Of all turns, for a source without a weight.
+LEAST_SHARE = 1 / 500
 BLOCK_DOCUMENTS = 4
 ROWS_TOGETHER = 500
-# With so few sources their schedule takes a few MB at most, and is sent to every task.
-BROADCAST_SOURCES = 200
-
-
-def _turns(quotas: Column) -> Column:
-    """The sources' places in ``quotas`` in the order of a frame's turns, earliest deadline first."""
-
-    def frame(length: Column) -> Column:
-        def turn(state: Column, now: Column) -> Column:
-            def waiting(done: Column, i: Column) -> Column:
-                quota = F.get(quotas, i)
-                released = F.floor(done * length / quota) <= now
-                return F.when((done < quota) & released, F.struct(F.ceil((done + 1) * length / quota).alias("due"), i.alias("i")))
-
-            def advance(following: Column) -> Column:
-                return F.struct(F.transform(state["done"], lambda done, i: done + F.when(i == following, 1).otherwise(0)).alias("done"),
-                                F.concat(state["order"], F.array(following)).alias("order"))
-
-            return once(F.array_min(F.transform(state["done"], waiting))["i"], advance)
-
-        start = F.struct(F.transform(quotas, lambda q: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-        return F.aggregate(F.sequence(F.lit(0), length - 1), start, turn, lambda state: state["order"])
-
-    return once(F.aggregate(quotas, F.lit(0), lambda total, q: total + q), frame)
-
-
-def _plan(sizes: DataFrame) -> DataFrame:
-    """For each source its quota and, by kind of frame, the turns of its blocks.
-
-    ``sizes(source, blocks, quota)`` has one row per source.
-    """
-    last = F.floor(F.col("blocks") / F.col("quota")).cast("int")  # the first frame that the source cannot fill
-    starts = sizes.select(F.explode(F.array(F.lit(0), last, last + 1)).alias("start")).distinct()
-    left = F.greatest(F.lit(0), F.least(F.col("quota"), F.col("blocks") - F.col("start") * F.col("quota"))).cast("int")
-    frames = (starts.join(sizes.select("source", left_quota := "quota", "blocks"), F.lit(True))
-              .select("start", "source", left.alias(left_quota)).where("quota > 0").groupBy("start")
-              .agg(F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("held"), F.sum("quota").alias("turns")))
-    # Turns before each kind of frame begins.
-    order = Window.orderBy("start")
-    frames = frames.withColumn("ahead", (F.lead("start").over(order) - F.col("start")) * F.col("turns"))
-    frames = frames.withColumn("before", F.coalesce(F.sum("ahead").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    turns = frames.select("start", "turns", "before", "held", F.posexplode(_turns(F.col("held.quota"))).alias("turn", "i"))
-    own = (turns.groupBy("start", "turns", "before", F.get("held.source", F.col("i")).alias("source"))
-           .agg(F.sort_array(F.collect_list("turn")).alias("own")))
-    kinds = own.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("start", "turns", "before", "own"))).alias("kinds"))
-    return kinds.join(sizes.select("source", "quota"), "source")
+TURNS_TOGETHER = 1 << 20
+
+
+def scheduled(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The place in ``blocks`` of the source that has each turn, until all blocks are dealt."""
+    ends = sorted((n / w, w) for n, w in zip(blocks, weights) if n)
+    later, ready = [(0.0, i) for i, n in enumerate(blocks) if n], []
+    active = list(accumulate(w for _, w in reversed(ends)))  # the last is the weight of all sources that still have blocks
+    done, run_out = [0] * len(blocks), 0
+    turn, level = 0.0, 0.0  # when a source last ran out, and the parts dealt per unit of weight until then
+    for now in range(1, sum(blocks) + 1):
+        while len(active) > 1 and turn + (ends[run_out][0] - level) * active[-1] <= now:
+            end = ends[run_out][0]
+            turn, level, run_out = turn + (end - level) * active.pop(), end, run_out + 1
+        reached = level + (now - turn) / active[-1]
+        while later and (later[0][0] < reached or not ready):
+            i = heapq.heappop(later)[1]
+            heapq.heappush(ready, ((done[i] + 1) / weights[i], i))
+        end, i = heapq.heappop(ready)
+        done[i] += 1
+        if done[i] < blocks[i]:
+            heapq.heappush(later, (end, i))
+        yield i
+
+
+def _turns(spark: SparkSession, names: list[str], blocks: list[int], weights: list[float]) -> DataFrame:
+    """``source``, ``_block`` and ``turn`` of every block."""
+    order, dealt, pieces = scheduled(blocks, weights), np.zeros(len(names), np.int64), []
+    for start in range(0, max(1, sum(blocks)), TURNS_TOGETHER):
+        own = np.fromiter(islice(order, TURNS_TOGETHER), np.int64)
+        by_source = np.argsort(own, kind="stable")
+        counts = np.bincount(own, minlength=len(names))
+        numbers = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts - dealt, counts)
+        dealt += counts
+        source = pa.DictionaryArray.from_arrays(pa.array(own[by_source]), pa.array(names, pa.string())).cast(pa.string())
+        piece = pa.table({"source": source, "_block": pa.array(numbers, pa.int64()), "turn": pa.array(start + by_source, pa.int64())})
+        pieces.append(stored(spark.createDataFrame(piece, "source string, _block long, turn long")))
+    return reduce(DataFrame.unionAll, pieces)
 
 
 def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, doc_id: str = "doc_id", source: str = "source",
@@ -76,8 +77,8 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, doc_id
 
     ``turn`` is the block's position in the mix and ``place`` the row's within
     its block.  ``weights`` are relative; by default a source weighs the
-    square root of its size.  A source without a weight gets the least share,
-    and a null source counts as the empty string.  Repeated rows and null ids
+    square root of its size.  A source without a weight gets LEAST_SHARE of the
+    turns, and a null source counts as the empty string.  Repeated rows and null ids
     each keep a place of their own.  An empty table gives no rows.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).alias("source"))
@@ -87,27 +88,15 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, doc_id
     before = F.sum("count").over(Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1))
     offsets = bins.select("source", "_bin", F.coalesce(before, F.lit(0)).alias("_before"))
 
-    weight = F.sqrt("rows")
-    if weights is not None:
-        weight = F.lit(0.0)
-        for name, share in weights.items():
-            weight = F.when(F.col("source") == name, F.lit(float(share))).otherwise(weight)
-    sizes = bins.groupBy("source").agg(F.sum("count").alias("rows")).withColumn("weight", weight)
-    quota = F.greatest(F.lit(1), F.round(FRAME * F.col("weight") / F.sum("weight").over(Window.partitionBy()))).cast("int")
-    sizes = stored(sizes.select("source", F.ceil(F.col("rows") / block_documents).alias("blocks"), quota.alias("quota")))
-
-    plan = _plan(sizes)
-    if sizes.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    sizes = bins.groupBy("source").agg(F.sum("count").alias("rows")).orderBy("source").collect()
+    shares = [max(0.0, float(weights.get(r.source, 0))) if weights is not None else r.rows ** 0.5 for r in sizes]
+    least = (sum(shares) or 1.0) * LEAST_SHARE
+    turns = _turns(docs.sparkSession, [r.source for r in sizes], [-(-r.rows // block_documents) for r in sizes], [s or least for s in shares])
 
     ordinal = F.col("_before") + F.row_number().over(Window.partitionBy("source", "_bin").orderBy("_hash", "doc_id")) - 1
-    block = F.floor(F.col("_ordinal") / block_documents)
-    frame = F.floor(F.col("_block") / F.col("quota")).cast("int")
-    kind = F.element_at(F.filter("kinds", lambda k: k["start"] <= F.col("_frame")), -1)
-    turn = F.col("_kind.before") + (F.col("_frame") - F.col("_kind.start")) * F.col("_kind.turns") + F.get("_kind.own", (F.col("_block") % F.col("quota")).cast("int"))
-    return (dealt.join(offsets, ["source", "_bin"]).withColumn("_ordinal", ordinal).withColumn("_block", block)
-            .join(plan, "source").withColumn("_frame", frame).withColumn("_kind", kind)
-            .select("doc_id", "source", turn.alias("turn"), (F.col("_ordinal") % block_documents).cast("int").alias("place")))
+    return (dealt.join(offsets, ["source", "_bin"]).withColumn("_ordinal", ordinal)
+            .withColumn("_block", F.floor(F.col("_ordinal") / block_documents)).join(turns, ["source", "_block"])
+            .select("doc_id", "source", "turn", (F.col("_ordinal") % block_documents).cast("int").alias("place")))
 
 
 def mixed_order_query(spark: SparkSession, tables_dir: str) -> DataFrame:

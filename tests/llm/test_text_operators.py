@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -159,7 +160,20 @@ def test_mix_keeps_within_a_block_of_the_weights(spark):
         had = 0
         for turn, now in enumerate(turns[:2000], 1):
             had += now == source
-            assert abs(had - share * turn) < 1 + turn * 0.002  # quotas are rounded to whole blocks a frame
+            assert abs(had - share * turn) < 1
+
+
+def test_long_mix_of_many_sources_keeps_exact_shares(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TURNS_TOGETHER", 1000)
+    rows = [(i, "hot" if i % 3 == 0 else f"s{i % 19}") for i in range(12_000)]
+    order = mixing.mixed_order(spark.createDataFrame(rows, "doc_id long, source string"), block_documents=1)
+    turns = [r.source for r in order.orderBy("turn").collect()]
+    sizes = Counter(source for _, source in rows)
+    total, had = sum(n ** 0.5 for n in sizes.values()), Counter()
+    assert Counter(turns) == sizes
+    for turn, now in enumerate(turns[:6000], 1):  # no source has run out yet
+        had[now] += 1
+        assert all(abs(had[s] - turn * n ** 0.5 / total) < 1 for s, n in sizes.items())
 
 
 def test_domain_scores_tell_the_target_apart(spark):

@@ -185,6 +185,30 @@ def test_domain_scores_tell_the_target_apart(spark):
     assert min(r.score for r in rows if r.doc_id % 2) > max(r.score for r in rows if not r.doc_id % 2)
 
 
+def test_domain_scores_count_every_pair_exactly(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "CHUNK_BYTES", 1 << 17)  # several chunks and buckets
+    pick = random.Random(8)
+    texts = [" ".join(f"w{pick.randrange(400_000)}" for _ in range(400)) for _ in range(300)] + ["a b a b", "b a"]
+    wanted = [" ".join(f"w{pick.randrange(400_000)}" for _ in range(400)) for _ in range(50)] + ["a b", None]
+    rows = domain_scores.domain_scores(docs_of(spark, texts), spark.createDataFrame([(t,) for t in wanted], "text string")).collect()
+
+    def counted(texts):
+        split = [(t or "").split() for t in texts]
+        return (Counter(w for t in split for w in t), Counter(w for t in split for w in ["", *t][: len(t)]), Counter(p for t in split for p in zip(["", *t], t)))
+
+    models = counted(wanted), counted(texts)
+    totals, size = [m[0].total() for m in models], len(models[0][0].keys() | models[1][0].keys())
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = texts[row.doc_id].split()
+        for (single, before, pairs), total, own, scale, found in zip(models, totals, (0, 1), (1, totals[0] / totals[1]), (row.target_loss, row.background_loss)):
+            loss = 0
+            for a, b in zip(["", *words], words):
+                share = ((single[b] - own) * scale + 1) / (total * scale + size)
+                loss -= np.log(((pairs[a, b] - own) * scale + 4 * share) / ((before[a] - own) * scale + 4))
+            assert abs(found - loss / len(words)) < 1e-9
+
+
 def held_out_accuracy(rows, labels):
     held = [r.predicted == labels[r.doc_id] for r in rows if r.held_out]
     return sum(held) / len(held)

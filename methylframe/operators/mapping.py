@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from methylframe.functions import sam
+from methylframe.session import stored
 
 READ_KEY = ["barcode", "read_id"]
 MAX_MAPQ = 40
@@ -42,17 +43,21 @@ def oriented_reads(pairs: DataFrame) -> DataFrame:
     return reads.where(F.col("seq").isNotNull()).distinct()
 
 
-def read_seeds(reads: DataFrame, k: int, stride: int, groups: int = 4) -> DataFrame:
+def read_seeds(reads: DataFrame, k: int, stride: int, groups: int | None = 4) -> DataFrame:
     """k-mers of every read: READ_KEY, mate, conversion, kmer, offset.
 
     The genome is sampled at every ``stride``-th position, so ``stride``
     neighbouring offsets hold one that meets a sampled position.  ``groups``
-    such runs are spread over the read; one free of errors is enough.
+    such runs are spread over the read; one free of errors is enough.  Without
+    ``groups`` the k-mers of all offsets are taken.
     """
     converted = F.when(F.col("conversion") == "C2T", F.translate("seq", "C", "T")).otherwise(F.translate("seq", "G", "A"))
-    room = F.length("seq") - (k + stride - 1)
-    offsets = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(groups * stride - 1)), lambda i: (
-        F.floor(F.floor(i / stride) * F.greatest(room, F.lit(0)) / max(1, groups - 1)) + i % stride).cast("int")))
+    if groups is None:
+        offsets = F.sequence(F.lit(0), F.greatest(F.length("seq") - k, F.lit(0)))
+    else:
+        room = F.length("seq") - (k + stride - 1)
+        offsets = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(groups * stride - 1)), lambda i: (
+            F.floor(F.floor(i / stride) * F.greatest(room, F.lit(0)) / max(1, groups - 1)) + i % stride).cast("int")))
     seeds = F.transform(offsets, lambda o: F.struct(o.alias("offset"), F.substring(F.col("converted"), o + 1, F.lit(k)).alias("kmer")))
     return (reads.withColumn("converted", converted).select(*READ_KEY, "mate", "conversion", F.explode(seeds).alias("s"))
             .select(*READ_KEY, "mate", "conversion", "s.*").where(F.length("kmer") == k))
@@ -81,11 +86,19 @@ def align_reads(pairs: DataFrame, seeds: DataFrame, tiles: DataFrame, k: int = 2
     genome, made with the same ``k``, ``stride`` and ``tile``.  Returns
     READ_KEY, mate, conversion, chrom, start_pos, end_pos and mismatches.
     Reads shorter than ``k`` and reads without a seed in common with the
-    genome have no row.  A read that crosses tiles is compared tile by tile.
+    genome have no row.  Seeds come from a few places of a read at first, and
+    from the whole read if these place it nowhere.
     """
-    read = [*READ_KEY, "mate", "conversion"]
     reads = oriented_reads(pairs)
-    proposed = (read_seeds(reads, k, stride).join(seeds, ["conversion", "kmer"])
+    placed = stored(_placed(reads, read_seeds(reads, k, stride), seeds, tiles, tile, max_mismatch_share))
+    left = reads.join(placed.select(*READ_KEY, "mate").distinct(), [*READ_KEY, "mate"], "left_anti")
+    return placed.unionByName(_placed(left, read_seeds(left, k, stride, None), seeds, tiles, tile, max_mismatch_share))
+
+
+def _placed(reads: DataFrame, own_seeds: DataFrame, seeds: DataFrame, tiles: DataFrame, tile: int, max_mismatch_share: float) -> DataFrame:
+    """The acceptable ones of the placements that ``own_seeds`` propose; a read that crosses tiles is compared tile by tile."""
+    read = [*READ_KEY, "mate", "conversion"]
+    proposed = (own_seeds.join(seeds, ["conversion", "kmer"])
                 .select(*read, "chrom", (F.col("pos") - F.col("offset")).alias("start_pos")).where("start_pos >= 0").distinct())
     spans = proposed.join(reads, read).withColumn("end_pos", F.col("start_pos") + F.length("seq"))
     met = F.sequence(F.floor(F.col("start_pos") / tile), F.floor((F.col("end_pos") - 1) / tile))

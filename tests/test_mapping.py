@@ -64,3 +64,15 @@ def test_repeats_lost_mates_and_single_reads(mapped):
     assert (mapped["alone", 1].flag, mapped["alone", 1].pos, mapped["alone", 1].rnext) == (0, 3001, "*")
     assert [mapped["junk", m].flag for m in (1, 2)] == [77, 141] and mapped["junk", 1].rname == "*"
     assert not mapped["far", 1].flag & 2 and mapped["far", 1].pos == 101 and mapped["far", 2].pos == 7001
+
+
+def test_errors_in_every_first_seed_do_not_lose_a_read(spark):
+    pick = random.Random(9)
+    genome = "".join(pick.choice("ACGT") for _ in range(4000))
+    read = list(genome[1000:1250])
+    for at in (11, 87, 162, 238):  # within the stretches that are looked up first
+        read[at] = read[at].translate(TURN)
+    table = mapping.with_read_id(spark.createDataFrame([("s", "d", "r", "".join(read), None)], "barcode string, dataset string, qname string, seq1 string, seq2 string"))
+    tiles = spark.createDataFrame([("c", 0, genome)], "chrom string, tile_start long, seq string")
+    found = mapping.align_reads(table, bisulfite_seeds(tiles), tiles).collect()
+    assert {(r.start_pos, r.mismatches) for r in found if r.conversion == "C2T"} == {(1000, 4)}

@@ -151,8 +151,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, held_out, doc_id: str = "d
                 both[found] += 1
                 if y >= 0.5:
                     toxic[found] += 1
-        # A piece that is in one document of a partition only, and that is clean, has no evidence to give.
-        at = np.flatnonzero((both > 1) | (toxic > 0))
+        # Evidence is judged on the sums over all partitions, so every count is passed on.
+        at = np.flatnonzero(both)
         for a in range(0, len(at), 100_000):
             some = at[a : a + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(toxic[some]), pa.array(both[some])], names=["slot", "toxic", "all"])

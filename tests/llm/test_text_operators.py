@@ -238,6 +238,18 @@ def test_toxicity_and_neutral_group_mentions(spark):
     assert held_out_accuracy(toxicity.toxicity_scores(docs_of(spark, texts), table, F.col("doc_id") % 5 == 1).collect(), labels) > 0.9
 
 
+def test_toxicity_does_not_depend_on_partitions(spark):
+    pick = random.Random(6)  # made-up texts, each with a few words that hardly another one has
+    texts = [" ".join([*(f"{pick.choice(WORDS)[:3]}{chr(97 + pick.randrange(26))}{chr(97 + pick.randrange(26))}" for _ in range(12)),
+                       *(["blorgy"] if i % 4 == 0 else [])]) for i in range(400)]
+    table = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").cache()
+    docs, scores = docs_of(spark, texts), []
+    for parts in (1, 40):
+        score = toxicity.fit_on_labels(docs.repartition(parts), table, F.col("doc_id") < 0)
+        scores.append([r[0] for r in docs.orderBy("doc_id").select(score("text")).collect()])
+    assert np.allclose(*scores, atol=1e-6)
+
+
 def test_pieces_of_a_run_are_those_of_its_words():
     place = {slot: i for i, slot in enumerate(s for w in ("garden", "gar", "straße", "rivers") for s in toxicity.pieces(w))}
     found = toxicity.runs_of_pieces(place)

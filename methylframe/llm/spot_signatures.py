@@ -5,7 +5,8 @@ content words after it, further anchors skipped, form one signature; a document'
 fingerprint is the set of these, and two fingerprints are compared by Jaccard
 similarity.  Sets whose lengths alone rule out the similarity asked for are
 never intersected: lengths are dealt in partitions, and only equal or
-neighbouring ones can match.  Everything runs as built-in expressions.
+neighbouring ones can match.  Where a text has no anchors for a while, as in a
+table or a list, its words themselves are signatures.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ANCHORS = """
     al con del el en las los no para por se su y
 """.split()
 MARK = "\u0001"
+# Words that belong to an anchor, before and after it; all others are signatures themselves.
+REACH = 5
 LEAST_LIKENESS = 0.02
 ROWS_TOGETHER = 500
 MOST_RANGES = 1 << 16
@@ -33,8 +36,9 @@ MOST_RANGES = 1 << 16
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct 64-bit signatures of a text.
 
-    Case, punctuation and white space do not count.  In a text without a full
-    signature, as a table or a very short one, each word is one.
+    Case, punctuation and white space do not count.  Words more than REACH words
+    away from all anchors are signatures as well, and in a text without any
+    signature, as a very short one, each word is one.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # Anchors are tied to the word after them, so each space now ends a content word.
@@ -44,8 +48,15 @@ def spot_signatures(text: Column) -> Column:
         return F.filter(F.transform(words, lambda word, i: F.when(
             word.contains(MARK), F.xxhash64(word, F.substring_index(F.get(words, i + 1), MARK, -1)))), lambda signature: signature.isNotNull())
 
+    def apart(stretches: Column) -> Column:
+        def middle(stretch: Column, i: Column) -> Column:
+            first, last = F.when(i == 0, 0).otherwise(REACH), F.when(i == F.size(stretches) - 1, 0).otherwise(REACH)
+            return once(F.split(F.trim(stretch), " "), lambda words: F.slice(words, first + 1, F.greatest(F.size(words) - first - last, F.lit(0))))
+
+        return F.transform(F.flatten(F.transform(stretches, middle)), lambda word: F.xxhash64(word))
+
     def signatures(words: Column) -> Column:
-        return once(chains(words), lambda found: F.when(F.size(found) > 0, found).otherwise(F.transform(words, lambda word: F.xxhash64(word))))
+        return once(F.concat(chains(words), once(F.split(F.trim(tied), MARK), apart)), lambda found: F.when(F.size(found) > 0, found).otherwise(F.transform(words, lambda word: F.xxhash64(word))))
 
     return F.array_sort(F.array_distinct(once(F.split(F.trim(tied), " "), signatures)))
 

@@ -150,6 +150,12 @@ def test_edited_texts_and_likeness(spark):
         assert row.near_next < 0.1 < row.near_edited < 0.6
 
 
+def test_a_long_text_with_few_anchors_is_fingerprinted_throughout(spark):
+    texts = [" ".join([*prose(i, 70), "the", *prose(i + 50, 20)]) for i in range(4)]
+    rows = spot_signatures.fingerprints_with_edits(docs_of(spark, texts)).collect()
+    assert all(r.near_next < 0.1 < r.near_edited < 0.7 for r in rows)
+
+
 def test_mix_keeps_within_a_block_of_the_weights(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}") for i in range(6000)]
     order = mixing.mixed_order(spark.createDataFrame(rows, "doc_id long, source string"), {"big": 2, "s0": 1, "s1": 1, "s2": 1, "s3": 1}, block_documents=1)

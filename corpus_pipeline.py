@@ -32,8 +32,8 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of each group of near duplicates, linked by a similarity of 0.8 or more."""
+    copies = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylframe.llm import quality, toxicity
@@ -43,9 +43,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(order, "doc_id", "left").orderBy("turn", "place").select(*docs.columns)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, the rows' numbers from 0 in the order in which they were written.
+
+    ``docs`` are read from Parquet files as Spark writes them: a sorted table's
+    parts are numbered in order.  A reader may take the files in any order.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    files = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", F.coalesce(before, F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_row")).alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in place of its text, with digests of the ids and of the decoded text."""
-    return encode_documents(docs, tokenizer_file(WORD_TOKENIZER), digests=True)
+    """Token ids of every document in place of its text, with digests of the ids and of the decoded text.
+
+    ``position`` is the document's place in the mix.
+    """
+    return encode_documents(with_position(docs), tokenizer_file(WORD_TOKENIZER), digests=True)
 
 
 STAGES = [
@@ -58,11 +75,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages over the stored documents; each stage's rows are written to the shared folder."""
+    """The result of all stages over the stored documents, sorted by ``position``.
+
+    Each stage's rows are written to the shared folder.
+    """
     docs = table(spark, sf_dir, "documents")
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("position")

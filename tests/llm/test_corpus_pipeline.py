@@ -9,3 +9,12 @@ def test_copies_of_eighty_percent_are_dropped(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_encoded_documents_tell_their_place_in_the_mix(spark, scratch_dir):
+    # The last part is the largest, and readers take large files first.
+    rows = [(i, "river " * (1 + 200 * (i // 250)), f"s{i % 3}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch_dir}/sorted")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch_dir}/sorted"), "")
+    assert [(r.position, r.doc_id) for r in encoded.orderBy("position").collect()] == [(i, i) for i in range(1000)]

@@ -175,7 +175,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int =
     """
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     gains = bucket_gains(bucket_counts(texts.select("text")), bucket_counts(target.select(F.col(f"`{target_text}`").cast("string"))))
-    weighed = texts.mapInArrow(_weights(gains), "doc_id long, n_words long, n_features long, weight long")
+    weighed = stored(texts.mapInArrow(_weights(gains), "doc_id long, n_words long, n_features long, weight long"))  # sorting reads it twice
 
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     chance = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)

@@ -64,7 +64,7 @@ def query_regions(sites: DataFrame, regions: DataFrame, bin_size: int = DEFAULT_
 
 def _levels_by_region(cpg: DataFrame, regions: DataFrame, bin_size: int) -> DataFrame:
     pct, cov = F.col("methylation_pct"), F.col("coverage")
-    return query_regions(cpg, regions, bin_size).groupBy("barcode", "chrom", "region_start", "region_end").agg(
+    return query_regions(cpg, regions.distinct(), bin_size).groupBy("barcode", "chrom", "region_start", "region_end").agg(
         F.count(F.lit(1)).alias("n_sites"),
         F.avg(pct / 100.0).alias("mean_level"),
         F.try_divide(F.sum(pct * cov), F.sum(cov) * 100.0).alias("weighted_level"),

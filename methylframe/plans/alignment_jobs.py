@@ -10,6 +10,7 @@ from methylframe.operators import pileup as pile
 from methylframe.operators import qc
 from methylframe.plans.outputs import run_folder
 from methylframe.sinks.files import write_lines
+from methylframe.sources.record_files import SAM_HEADER, data_lines
 from methylframe.sources.fasta import contig_headers, contigs, scan_fasta
 from methylframe.tables import read_table
 
@@ -33,18 +34,19 @@ def clean_read_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aln.clean_read_names(recs.withColumn("clean_qname", F.col("qname")), "clean_qname")
 
 
-def tag_read_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records with their sample's read group attached."""
+def tag_read_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records with their sample's read group attached; writes one @RG header line for each sample."""
     recs = _records(spark, tables_dir).select("barcode", "qname", "flag", "tags")
-    tagged = aln.tag_read_groups(recs, read_table(spark, tables_dir, "sample_sheet"))
+    samples = read_table(spark, tables_dir, "sample_sheet")
+    write_lines(aln.read_group_header(samples), run_folder(spark, "read_groups", out_dir), ["barcode"], [], one_file=True)
+    tagged = aln.tag_read_groups(recs, samples)
     return tagged.select("barcode", "qname", "flag", "rg_id", "rg_pu", "rg_bc", "rg_sm", "tags")
 
 
-def coordinate_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's place in its sample's coordinate order."""
-    recs = _records(spark, tables_dir).select("barcode", "qname", "flag", "rname", "pos", "seq")
-    ranked = aln.coordinate_sort(recs, contig_headers(_genome(spark, tables_dir)))
-    return ranked.select("barcode", "qname", "flag", "rname", "pos", "sort_index")
+def coordinate_sort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each sample's records in coordinate order; returns their places in it."""
+    written = write_sorted_records(_records(spark, tables_dir), _genome(spark, tables_dir), run_folder(spark, "sorted_alignments", out_dir))
+    return written.select("barcode", "qname", "flag", "rname", "pos", F.col("line_index").alias("sort_index"))
 
 
 def filter_alignments(spark: SparkSession, tables_dir: str, mapq_threshold: int = 10,
@@ -149,14 +151,18 @@ def sam_header(genome_contigs: DataFrame, samples: DataFrame, barcodes: DataFram
     return hd.unionByName(sq).unionByName(rg)
 
 
-def write_alignment_files(records: DataFrame, genome_lines: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
-    """Write coordinate-sorted records per sample as Parquet and as SAM text with header; returns the sorted records."""
-    spark = records.sparkSession
+def write_sorted_records(records: DataFrame, genome_lines: DataFrame, folder: str) -> DataFrame:
+    """Write records as Parquet, partitioned by sample and in coordinate order; returns them with their ``line_index``."""
     rows = aln.coordinate_sort(records, contig_headers(genome_lines)).withColumnRenamed("sort_index", "line_index").select(
         *aln.SAM_COLUMNS, "line_index")
     rows.repartitionByRange("barcode", "line_index").sortWithinPartitions(
-        "barcode", "line_index").write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
-    stored = spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
+        "barcode", "line_index").write.mode("errorifexists").partitionBy("barcode").parquet(folder)
+    return records.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_alignment_files(records: DataFrame, genome_lines: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
+    """Write coordinate-sorted records per sample as Parquet and as SAM text with header; returns the sorted records."""
+    stored = write_sorted_records(records, genome_lines, f"{folder}/parquet")
     header = sam_header(contigs(genome_lines), samples, stored.select("barcode").distinct())
     text = header.select("barcode", F.lit(0).alias("kind"), F.col("header_order").cast("bigint").alias("idx"), "line") \
         .unionByName(sam_lines(stored).select("barcode", F.lit(1).alias("kind"), F.col("line_index").alias("idx"),
@@ -168,9 +174,9 @@ def write_alignment_files(records: DataFrame, genome_lines: DataFrame, samples:
 def write_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coordinate-sorted alignments per sample as SAM text (with header) and as Parquet.
 
-    Returns barcode, line and line_index (the line's place among the file's
-    data lines), read back from the written Parquet copy.
+    Returns the text files' data lines: barcode, line and line_index (the
+    line's place among its sample's data lines).
     """
-    stored = write_alignment_files(_records(spark, tables_dir), _genome(spark, tables_dir),
-                                   read_table(spark, tables_dir, "sample_sheet"), run_folder(spark, "alignments", out_dir))
-    return sam_lines(stored).select("barcode", "line", "line_index")
+    folder = run_folder(spark, "alignments", out_dir)
+    write_alignment_files(_records(spark, tables_dir), _genome(spark, tables_dir), read_table(spark, tables_dir, "sample_sheet"), folder)
+    return data_lines(spark, f"{folder}/sam", SAM_HEADER)

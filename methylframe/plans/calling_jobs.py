@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from methylframe.functions.ordinal import ordinal_within
 from methylframe.operators import calling
 from methylframe.operators import pileup as pile
 from methylframe.plans.alignment_jobs import usable_records
@@ -12,6 +13,7 @@ from methylframe.plans.outputs import run_folder
 from methylframe.session import stored
 from methylframe.sinks.files import write_lines, write_sorted_text
 from methylframe.sources.checksums import write_md5_sidecars
+from methylframe.sources.record_files import VCF_HEADER, data_lines
 from methylframe.sources.fasta import contig_headers, contigs, scan_fasta
 from methylframe.tables import read_table
 
@@ -66,10 +68,10 @@ def extract_methylation(spark: SparkSession, calls: DataFrame, out_dir: str | No
                         phred_threshold: int = 10) -> DataFrame:
     """Reports, bedMethyl files and strand tracks from typed calls (stored or freshly called).
 
-    With an output folder: CpG and non-CpG reports, three bedMethyl files
-    per sample (each part starting with a header line), pos / neg tracks
-    and an MD5 sidecar manifest of every written file.  Returns the bedMethyl
-    rows.
+    Writes CpG and non-CpG reports, three bedMethyl files per sample (each part
+    starting with a header line, as ``scan_bedmethyl`` reads them), pos / neg
+    tracks and an MD5 sidecar manifest of every written file.  Returns the
+    bedMethyl rows.
     """
     cyt = calling.cytosine_calls(calls, phred_threshold)
     folder = run_folder(spark, "extraction", out_dir)
@@ -82,8 +84,9 @@ def extract_methylation(spark: SparkSession, calls: DataFrame, out_dir: str | No
                       ["chrom", "start_pos", "strand"],
                       ["chrom", "start_pos", "strand", "context", "unconverted", "converted", "methylation_level"],
                       header=True)
-    coded = beds.withColumn("ctx", F.when(F.col("context") == "CG", F.lit("cpg")).otherwise(F.lower("context")))
-    write_sorted_text(coded, f"{folder}/bedmethyl", ["barcode", "ctx"], ["chrom", "start_pos", "strand"],
+    code = F.when(F.col("context") == "CG", F.lit("cpg")).otherwise(F.lower("context"))
+    named = beds.withColumn("file", F.concat("barcode", F.lit("_"), code, F.lit(".bed.gz")))
+    write_sorted_text(named, f"{folder}/bedmethyl", ["file"], ["chrom", "start_pos", "strand"],
                       BEDMETHYL_FILE_COLUMNS, header=True)
     write_sorted_text(calling.strand_tracks_from_bedmethyl(beds), f"{folder}/tracks", ["barcode", "track"],
                       ["chrom", "start_pos", "end_pos"], ["chrom", "start_pos", "end_pos", "value"])
@@ -130,18 +133,16 @@ def vcf_lines(records: DataFrame) -> DataFrame:
 def write_calls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each sample's calls as a sorted VCF (with header) and as Parquet partitioned by sample.
 
-    Returns barcode, line and line_index (place among the file's data lines).
+    Returns the text files' data lines: barcode, line and line_index (the
+    line's place among its sample's data lines).
     """
     genome = read_table(spark, tables_dir, "genome_lines")
     raw = _raw_calls(spark, tables_dir)
     ranks = contig_headers(genome).select("chrom", "contig_rank")
     keyed = raw.join(ranks, "chrom", "left").withColumns({
         "_rank": F.coalesce(F.col("contig_rank"), F.lit(1 << 30)), "_bin": F.floor(F.col("pos") / (1 << 20))})
-    from methylframe.functions.ordinal import ordinal_within
-
     numbered = ordinal_within(keyed, ["barcode"], ["_rank", "chrom", "_bin"], "pos", "line_index").drop(
         "_rank", "_bin", "contig_rank")
-    lines = vcf_lines(numbered)
     folder = run_folder(spark, "calls", out_dir)
     numbered.repartitionByRange("barcode", "line_index").sortWithinPartitions("barcode", "line_index") \
         .write.mode("errorifexists").partitionBy("barcode").parquet(f"{folder}/parquet")
@@ -151,7 +152,7 @@ def write_calls(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         .unionByName(vcf_lines(stored).select("barcode", F.lit(1).alias("kind"), F.col("line_index").alias("idx"),
                                               "line"))
     write_lines(text, f"{folder}/vcf", ["barcode"], ["kind", "idx"])
-    return vcf_lines(stored).select("barcode", "line", "line_index")
+    return data_lines(spark, f"{folder}/vcf", VCF_HEADER)
 
 
 def vcf_header(calls: DataFrame, genome_contigs: DataFrame) -> DataFrame:

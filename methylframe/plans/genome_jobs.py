@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from methylframe.operators import genome as gen
 from methylframe.plans.outputs import run_folder
 from methylframe.session import stored
-from methylframe.sinks.files import write_lines, write_sorted_text
+from methylframe.sinks.files import write_lines
 from methylframe.sources.fasta import contigs, contigs_of_tiles, scan_fasta as fasta_tiles
 from methylframe.tables import read_table
 
@@ -27,13 +27,14 @@ def scan_fasta(spark: SparkSession, tables_dir: str, tile: int = 4096) -> DataFr
 
 
 def contig_group_beds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Calling groups as whole-contig intervals; writes one BED3 per group."""
+    """Calling groups as whole-contig intervals; writes one BED3 per sample and group, contigs in genome order."""
     cg = contigs(_genome(spark, tables_dir))
     groups = gen.contig_groups(cg)
     folder = run_folder(spark, "contig_groups", out_dir)
-    ranked = groups.join(cg.select("chrom", "contig_rank"), "chrom")
-    write_sorted_text(ranked, folder, ["pool"], ["contig_rank"], ["chrom", "start_pos", "end_pos"],
-                      compression=None)
+    samples = read_table(spark, tables_dir, "sample_sheet").groupBy("barcode").agg(F.lit(1).alias("_one"))
+    line = F.concat_ws("\t", "chrom", "start_pos", "end_pos")
+    ranked = groups.join(cg.select("chrom", "contig_rank"), "chrom").select("pool", "contig_rank", line.alias("line"), F.lit(1).alias("_one"))
+    write_lines(samples.join(ranked, "_one"), folder, ["barcode", "pool"], ["contig_rank"], one_file=True)
     return groups
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from methylframe.operators import manifests, reports
 from methylframe.plans.outputs import run_folder
+from methylframe.sinks.files import write_sheet
 from methylframe.sources import fastq
 from methylframe.tables import read_table
 
 
 def _save(df: DataFrame, folder: str, name: str, fmt: str = "parquet", **opts) -> None:
-    writer = df.coalesce(1).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     for k, v in opts.items():
         writer = writer.option(k, v)
     getattr(writer, fmt)(f"{folder}/{name}")
@@ -28,8 +29,9 @@ def sample_sheet_from_portal_manifest(spark: SparkSession, tables_dir: str, base
     raw = read_table(spark, tables_dir, "portal_files")
     sheet, oversized = manifests.sheet_from_replicates(raw, base_dir)
     folder = run_folder(spark, "portal_sheet", out_dir)
-    _save(manifests.normalize_manifest(raw, base_dir), folder, "manifest", "csv", sep="\t", header="true")
-    _save(sheet.toDF("Barcode", "Name", "Dataset", "File1", "File2"), folder, "sheet", "csv", header="true")
+    _save(manifests.normalize_manifest(raw, base_dir), folder, "manifest", "csv", sep="\t", header=True, escape='"',
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    write_sheet(sheet.toDF("Barcode", "Name", "Dataset", "File1", "File2"), f"{folder}/sheet")
     _save(oversized, folder, "oversized_groups", "json")
     return sheet
 
@@ -56,10 +58,8 @@ def legacy_sheet_job(spark: SparkSession, tables_dir: str, prefix: str = "sample
                                               F.col("file2").alias("File2"))
     one = keyed.where("paired = 0").select("run_id", F.col("barcode").alias("Barcode"), F.col("name").alias("Name"),
                                            F.col("dataset").alias("Dataset"), F.col("file1").alias("File"))
-    paired.repartition("run_id").sortWithinPartitions("run_id", F.col("Dataset").cast("int")).write.mode(
-        "errorifexists").partitionBy("run_id").option("header", "true").csv(f"{folder}/paired")
-    one.repartition("run_id").sortWithinPartitions("run_id", F.col("Dataset").cast("int")).write.mode(
-        "errorifexists").partitionBy("run_id").option("header", "true").csv(f"{folder}/single")
+    write_sheet(paired.repartition("run_id").sortWithinPartitions("run_id", F.col("Dataset").cast("int")), f"{folder}/paired", ["run_id"])
+    write_sheet(one.repartition("run_id").sortWithinPartitions("run_id", F.col("Dataset").cast("int")), f"{folder}/single", ["run_id"])
     _save(rejected, folder, "rejected", "json")
     return rows
 
@@ -70,7 +70,7 @@ def sample_sheet_from_file_listing(spark: SparkSession, tables_dir: str, out_dir
     bmap = read_table(spark, tables_dir, "sample_sheet").select("barcode", "dataset")
     sheet, unmatched = manifests.sheet_from_file_listing(files, bmap)
     folder = run_folder(spark, "listing_sheet", out_dir)
-    _save(sheet.toDF("Barcode", "Dataset", "File1", "File2"), folder, "sheet", "csv", header="true")
+    write_sheet(sheet.toDF("Barcode", "Dataset", "File1", "File2"), f"{folder}/sheet")
     _save(unmatched, folder, "unmatched", "json")
     return sheet
 

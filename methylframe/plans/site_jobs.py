@@ -74,7 +74,7 @@ def _store_matrix(spark: SparkSession, long: DataFrame, job: str, out_dir: str |
     folder = run_folder(spark, job, out_dir)
     long.write.mode("errorifexists").parquet(f"{folder}/long")
     stored = spark.read.parquet(f"{folder}/long")
-    write_lines(correlation_matrix_lines(stored), f"{folder}/matrix", ["experiment"], ["line_order", "row_label"])
+    write_lines(correlation_matrix_lines(stored), f"{folder}/matrix", ["experiment"], ["line_order", "row_label"], one_file=True)
     return stored
 
 
@@ -156,10 +156,10 @@ def cpg_coverage_track(spark: SparkSession, tables_dir: str, out_dir: str | None
 def signal_tracks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six strand- and context-specific methylation tracks per sample.
 
-    When an output folder is known, writes one sorted bedGraph per sample and
-    track, stores the tracks as a sorted Parquet table (the binary, indexed
-    form: row groups carry min/max statistics for position lookups) with its
-    zoom summaries, and records every track of the six, empty ones included.
+    Writes one sorted bedGraph per sample and track, and the tracks as a sorted
+    Parquet table (the binary, indexed form: row groups carry min/max
+    statistics for position lookups) with its zoom summaries.  An empty track
+    has a file with a comment line only.
     """
     sites = load_sites(spark, tables_dir)
     result = tracks.context_signal_tracks(sites)
@@ -175,6 +175,9 @@ def signal_tracks_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     expected.join(counts, ["barcode", "track"], "left").select(
         "barcode", "track", F.coalesce("count", F.lit(0)).alias("n_rows")
     ).write.mode("errorifexists").parquet(f"{folder}/manifest")
+    empty = spark.read.schema("barcode string, track string, n_rows bigint").parquet(f"{folder}/manifest").where("n_rows = 0")
+    empty.select("barcode", "track", F.lit("# no sites").alias("line")).write.mode("append").partitionBy("barcode", "track").option(
+        "compression", "gzip").text(f"{folder}/bedgraph")
     return result
 
 
@@ -210,7 +213,7 @@ def region_methylation_levels_strandless(spark: SparkSession, tables_dir: str, r
                                          min_coverage: int = 10) -> DataFrame:
     """CpG methylation per sample and region, with both strands of each CpG combined first."""
     regions = regions if regions is not None else default_regions(spark, tables_dir)
-    return intervals.strandless_region_levels(load_sites(spark, tables_dir), regions.distinct(), min_coverage)
+    return intervals.strandless_region_levels(load_sites(spark, tables_dir), regions, min_coverage)
 
 
 def validate_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

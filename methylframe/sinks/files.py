@@ -23,8 +23,8 @@ def write_sorted_text(df: DataFrame, path: str, partition_by, order_by, columns,
     order_by = list(order_by)
     ranged = df.select(*partition_by, *columns).repartitionByRange(*[F.col(c) for c in partition_by + order_by])
     ordered = ranged.sortWithinPartitions(*partition_by, *order_by)
-    writer = ordered.write.mode("errorifexists").partitionBy(*partition_by).option("sep", sep).option(
-        "header", str(header).lower()).option("quote", "").option("nullValue", "")
+    writer = ordered.write.mode("errorifexists").partitionBy(*partition_by).options(
+        sep=sep, header=header, quote="", nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -44,10 +44,20 @@ def write_position_index(spark, path: str, schema, partition_cols=("barcode",))
     return spark.read.parquet(path.rstrip("/") + "_index")
 
 
-def write_lines(df: DataFrame, path: str, partition_by, order_by, line_col: str = "line") -> None:
-    """Write one text line per row, one folder per ``partition_by`` value, in ``order_by`` order."""
-    partition_by = list(partition_by)
-    ranged = df.select(*partition_by, *order_by, line_col).repartitionByRange(
-        *[F.col(c) for c in partition_by + list(order_by)])
-    ordered = ranged.sortWithinPartitions(*partition_by, *order_by).select(*partition_by, line_col)
+def write_lines(df: DataFrame, path: str, partition_by, order_by, line_col: str = "line", one_file: bool = False) -> None:
+    """Write one text line per row, one folder per ``partition_by`` value, in ``order_by`` order.
+
+    A folder may hold several parts, which follow each other in name order.
+    With ``one_file`` each folder holds one; that is for small outputs.
+    """
+    partition_by, order_by = list(partition_by), list(order_by)
+    rows = df.select(*partition_by, *order_by, line_col)
+    dealt = rows.repartition(*partition_by) if one_file else rows.repartitionByRange(*partition_by, *order_by)
+    ordered = dealt.sortWithinPartitions(*partition_by, *order_by).select(*partition_by, line_col)
     ordered.write.mode("errorifexists").partitionBy(*partition_by).text(path)
+
+
+def write_sheet(sheet: DataFrame, path: str, partition_by=()) -> None:
+    """Write a sample sheet as CSV that ``read_sample_sheet_csv`` reads back unchanged."""
+    sheet.write.mode("errorifexists").partitionBy(*partition_by).options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from methylframe.functions.paths import barcode_from_path, context_from_path
+from methylframe.sources.text_lines import file_path
 
 # The fourteen bedMethyl fields, in file order.
 BEDMETHYL_SCHEMA = T.StructType([
@@ -74,8 +75,10 @@ def scan_bedmethyl(spark: SparkSession, paths, header: bool = True) -> DataFrame
         .option("quote", "")
         .option("nullValue", "")
         .option("enforceSchema", "true")
+        .option("pathGlobFilter", "*.{bed,csv,gz}")  # checksum files may lie beside the data
         .csv(list(paths))
-        .withColumn("file_path", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))  # a '+' in a name is no space
+        # A large file may be a folder of parts: .../file=<barcode>_cpg.bed.gz/part-00000-...
+        .withColumn("file_path", F.regexp_replace(file_path(), r"/file=([^/]*)/part-[^/]*$", "/$1"))
     )
     keyed = with_site_keys(raw)
     return keyed.select(*SITE_COLUMNS)

@@ -67,10 +67,10 @@ def replicate_correlation_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     long = correlation.replicate_correlation(load_sites(spark, tables_dir), _sheet(spark, tables_dir),
                                              min_coverage)
-    return _store_matrix(spark, long, "replicate_correlation", out_dir)
+    return store_matrix(spark, long, "replicate_correlation", out_dir)
 
 
-def _store_matrix(spark: SparkSession, long: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+def store_matrix(spark: SparkSession, long: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     folder = run_folder(spark, job, out_dir)
     long.write.mode("errorifexists").parquet(f"{folder}/long")
     stored = spark.read.parquet(f"{folder}/long")
@@ -87,7 +87,7 @@ def run_replicate_correlation(spark: SparkSession, bedmethyl_paths, sheet_path:
     sites = scan_bedmethyl(spark, bedmethyl_paths)
     sheet = scan_sample_sheet(spark, sheet_path)
     long = correlation.replicate_correlation(sites, sheet, min_coverage)
-    return _store_matrix(spark, long, "replicate_correlation", out_dir)
+    return store_matrix(spark, long, "replicate_correlation", out_dir)
 
 
 def legacy_pair_correlation_qc(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -110,7 +110,7 @@ def test_an_empty_track_has_a_file(spark, scratch_dir):
 def test_a_correlation_matrix_is_one_file(spark, scratch_dir):
     cells = [("E1", f"S{a:02}", f"S{b:02}", 5, 0.5) for a in range(40) for b in range(40)]
     long = spark.createDataFrame(cells, "experiment string, barcode_a string, barcode_b string, n_sites long, pearson double").repartition(8)
-    site_jobs._store_matrix(spark, long, "matrix", scratch_dir)
+    site_jobs.store_matrix(spark, long, "matrix", scratch_dir)
     files = glob.glob(latest(scratch_dir, "matrix") + "/matrix/experiment=E1/part-*")
     assert len(files) == 1
     with open(files[0]) as f:

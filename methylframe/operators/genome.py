@@ -98,7 +98,9 @@ def bisulfite_seeds(tiles: DataFrame, k: int = 20, stride: int = 4,
                        F.substring("seq", 1, k - 1).alias("next_head"))
     # Whole tiles are converted, so that a k-mer is only cut out.  Cutting from bytes needs no walk over characters.
     plain = F.regexp_replace(F.concat(F.col("seq"), F.coalesce("next_head", F.lit(""))), "[^ACGT]", "N")
-    ext = tiles.join(nxt, ["chrom", "tile_start"], "left").select("chrom", "tile_start", plain.alias("ext"))
+    # A tile gives thousands of k-mers, so tiles are dealt to all tasks, however few bytes they have.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ext = tiles.join(nxt, ["chrom", "tile_start"], "left").select("chrom", "tile_start", plain.alias("ext")).repartition(tasks, "chrom", "tile_start")
     both = ext.select("chrom", "tile_start", F.explode(F.array(
         F.struct(F.lit("C2T").alias("conversion"), F.translate("ext", "C", "T").cast("binary").alias("ext")),
         F.struct(F.lit("G2A").alias("conversion"), F.translate("ext", "G", "A").cast("binary").alias("ext")),

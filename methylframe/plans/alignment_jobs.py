@@ -83,8 +83,8 @@ def aligned_bases(spark: SparkSession, tables_dir: str, left_trim: int = 5, righ
 
 def pileup(spark: SparkSession, tables_dir: str, tile: int = 4096) -> DataFrame:
     """Per-position base counts by bisulfite strand with the reference base."""
-    bases = pile.aligned_bases(usable_records(spark, tables_dir))
-    return pile.pileup(bases, scan_fasta(_genome(spark, tables_dir), tile), tile)
+    counts = pile.base_counts(usable_records(spark, tables_dir))
+    return pile.pileup(counts, scan_fasta(_genome(spark, tables_dir), tile), tile)
 
 
 def alignment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from methylframe.operators.genome import bisulfite_seeds
 from methylframe.plans.outputs import run_folder
 from methylframe.plans.site_jobs import store_matrix, write_tracks
 from methylframe.session import stored
-from methylframe.sources.bedmethyl import BEDMETHYL_SCHEMA
+from methylframe.sinks.files import write_sorted_text
+from methylframe.sources.bedmethyl import BEDMETHYL_COLUMNS, BEDMETHYL_SCHEMA
 from methylframe.sources.checksums import list_files
 from methylframe.sources.fasta import contigs, scan_fasta
 from methylframe.sources.fastq import scan_fastq
@@ -44,8 +45,9 @@ PLACE = ["attempt", "barcode", "output"]
 class CohortRun:
     """One run in ``folder``; an unfinished run that is there already is taken up where it stopped."""
 
-    def __init__(self, spark: SparkSession, folder: str, samples: DataFrame, reads: DataFrame, genome_lines: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, samples: DataFrame, reads: DataFrame, genome_lines: DataFrame, phred_threshold: int = 10):
         self.spark, self.folder, self.samples, self.reads, self.genome_lines = spark, folder.rstrip("/"), samples, reads, genome_lines
+        self.phred_threshold = phred_threshold
         # A new run begins with an empty record; one that is there stays as it is.
         spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(f"{self.folder}/record")
 
@@ -77,6 +79,8 @@ class CohortRun:
         written = self.spark.read.schema(rows.schema).parquet(place)
         if name == "sites":
             write_tracks(tracks.context_signal_tracks(written), f"{self.folder}/tracks/attempt={attempt}")
+            named = written.withColumn("file", F.concat("barcode", F.lit("_"), "output", F.lit(".bed.gz")))
+            write_sorted_text(named, f"{self.folder}/bedmethyl/attempt={attempt}", ["file"], ["chrom", "start_pos", "strand"], BEDMETHYL_COLUMNS, header=True)
         counts = written.groupBy("barcode", "output").agg(F.count("*").alias("n_rows"))
         self._enter(wanted.join(counts, ["barcode", "output"], "left").fillna(0, ["n_rows"]), attempt)
 
@@ -105,14 +109,14 @@ class CohortRun:
         groups = F.broadcast(wanted.select("barcode", F.col("output").alias("_pool")))
         records = self.read("alignments").withColumn("_pool", calling.pool_of(F.col("rname"))).join(groups, ["barcode", "_pool"], "left_semi").drop("_pool")
         usable = aln.drop_duplicate_fragments(aln.filter_alignments(records))
-        counts = pile.pileup(pile.aligned_bases(usable), self.genome_index()[0])
+        counts = pile.pileup(pile.base_counts(usable), self.genome_index()[0])
         return calling.call_genotypes(counts.where("ref_base is not null")).withColumn("output", calling.pool_of(F.col("chrom")))
 
     def _sites(self, wanted: DataFrame) -> DataFrame:
         calls = self.read("calls").join(wanted, "barcode", "left_semi")
-        sites = calling.to_bedmethyl(calling.cytosine_calls(calling.calls_for_extraction(calls)))
+        sites = calling.to_bedmethyl(calling.cytosine_calls(calling.calls_for_extraction(calls), self.phred_threshold))
         code = F.when(F.col("context") == "CG", "cpg").otherwise(F.lower("context"))
-        return sites.select("barcode", "context", *BEDMETHYL_SCHEMA.names, code.alias("output"))
+        return sites.select("barcode", "context", *BEDMETHYL_COLUMNS, code.alias("output"))
 
     def compute(self, stages=STAGES, samples_at_once: int = 500) -> None:
         """Compute the missing outputs of ``stages``; a stop loses the work on ``samples_at_once`` samples at most."""

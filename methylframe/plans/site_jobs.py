@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from methylframe.operators import correlation, intervals, qc, samples as sample_ops, tracks
 from methylframe.plans.outputs import run_folder
-from methylframe.sinks.files import write_lines, write_position_index, write_sorted_text
+from methylframe.sinks.files import read_regions, write_lines, write_position_index, write_sorted_text
 from methylframe.sources.bedmethyl import sites_from_lines
 from methylframe.sources.fasta import contigs
 from methylframe.tables import read_table
@@ -111,17 +111,30 @@ def cohort_wide_correlation(spark: SparkSession, tables_dir: str, min_coverage:
 
 def methylc_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The seven-column methylC table of every sample, also written as one BED per sample."""
-    table = tracks.methylc_table(load_sites(spark, tables_dir))
-    write_methylc(spark, table, run_folder(spark, "methylc", out_dir))
-    return table
+    return write_methylc(spark, tracks.methylc_table(load_sites(spark, tables_dir)), run_folder(spark, "methylc", out_dir))
 
 
-def write_methylc(spark: SparkSession, methylc: DataFrame, folder: str) -> None:
-    """Per-sample methylC BED, sorted by chrom as text then start, gzip-compressed, with a position index."""
+def write_methylc(spark: SparkSession, methylc: DataFrame, folder: str) -> DataFrame:
+    """Per-sample methylC BED, sorted by chrom as text then start, gzip-compressed, with a position index.
+
+    Returns the rows from a stored copy, so that what follows doesn't start from the sites again.
+    """
+    methylc.write.mode("errorifexists").parquet(f"{folder}/table")
+    stored = spark.read.schema(methylc.schema).parquet(f"{folder}/table")
     cols = ["chrom", "start_pos", "end_pos", "context", "methylation_level", "strand", "coverage"]
-    write_sorted_text(methylc, f"{folder}/methylc", ["barcode"], ["chrom", "start_pos", "end_pos", "strand", "context"],
+    write_sorted_text(stored, f"{folder}/methylc", ["barcode"], ["chrom", "start_pos", "end_pos", "strand", "context"],
                       cols)
     write_position_index(spark, f"{folder}/methylc", METHYLC_SCHEMA)
+    return stored
+
+
+def methylc_region_lookup(spark: SparkSession, tables_dir: str, regions: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Rows of all samples' methylC files that overlap a few regions, found through the files' position index."""
+    if regions is None:
+        regions = spark.createDataFrame([("chr7", 50_000, 150_000), ("chrX", 50_000, 150_000)], "chrom string, region_start bigint, region_end bigint")
+    folder = run_folder(spark, "methylc_lookup", out_dir)
+    write_methylc(spark, tracks.methylc_table(load_sites(spark, tables_dir)), folder)
+    return read_regions(spark, f"{folder}/methylc", METHYLC_SCHEMA, regions).select(*tracks.METHYLC_COLUMNS, "region_start", "region_end")
 
 
 def write_tracks(track_rows: DataFrame, folder: str) -> None:
@@ -136,10 +149,9 @@ def methylc_coverage_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     Returns the coverage track rows; writes the methylC files (with index) and
     the coverage_pos / coverage_neg bedGraphs.
     """
-    methylc = tracks.methylc_table(load_sites(spark, tables_dir))
-    coverage = tracks.coverage_tracks(methylc, by_strand=True)
     folder = run_folder(spark, "methylc_coverage", out_dir)
-    write_methylc(spark, methylc, folder)
+    methylc = write_methylc(spark, tracks.methylc_table(load_sites(spark, tables_dir)), folder)
+    coverage = tracks.coverage_tracks(methylc, by_strand=True)
     write_tracks(coverage, f"{folder}/coverage")
     return coverage
 
@@ -162,12 +174,12 @@ def signal_tracks_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     has a file with a comment line only.
     """
     sites = load_sites(spark, tables_dir)
-    result = tracks.context_signal_tracks(sites)
+    signal = tracks.context_signal_tracks(sites)
     folder = run_folder(spark, "signal_tracks", out_dir)
+    place = ["barcode", "track", "chrom", "start_pos"]
+    signal.repartitionByRange(*place).sortWithinPartitions(*place).write.mode("errorifexists").partitionBy("barcode", "track").parquet(f"{folder}/binary")
+    result = spark.read.schema(signal.schema).parquet(f"{folder}/binary").select(*signal.columns)
     write_tracks(result, f"{folder}/bedgraph")
-    stored = (result.repartitionByRange("barcode", "track", "chrom", "start_pos")
-              .sortWithinPartitions("barcode", "track", "chrom", "start_pos"))
-    stored.write.mode("errorifexists").partitionBy("barcode", "track").parquet(f"{folder}/binary")
     tracks.track_summaries(result).write.mode("errorifexists").parquet(f"{folder}/zoom")
     six = F.array(*[F.lit(f"{c}_{s}") for c in ("cpg", "chg", "chh") for s in ("pos", "neg")])
     expected = sites.select("barcode").distinct().select("barcode", F.explode(six).alias("track"))

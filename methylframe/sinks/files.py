@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methylframe.operators.intervals import overlap_join
+from methylframe.sources.text_lines import decoded_path
+
 
 def write_sorted_text(df: DataFrame, path: str, partition_by, order_by, columns, header: bool = False,
                       compression: str | None = "gzip", sep: str = "\t") -> None:
@@ -36,7 +39,7 @@ def write_position_index(spark, path: str, schema, partition_cols=("barcode",))
     The index lets a region query open only the parts that can hold it, the
     role tabix and CSI indexes play for single files.  Returns the index.
     """
-    written = spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
+    written = read_interval_text(spark, path, schema, partition_cols)
     index = written.groupBy(F.col("_metadata.file_path").alias("file_path"), *partition_cols, "chrom").agg(
         F.min("start_pos").alias("first_start"), F.max("end_pos").alias("last_end"),
         F.count(F.lit(1)).alias("n_rows"))
@@ -44,6 +47,28 @@ def write_position_index(spark, path: str, schema, partition_cols=("barcode",))
     return spark.read.parquet(path.rstrip("/") + "_index")
 
 
+def read_interval_text(spark, path: str, schema: str, partition_cols=("barcode",), files=None) -> DataFrame:
+    """What ``write_sorted_text`` wrote to ``path``, or only some of its ``files``."""
+    names = ", ".join(f"{c} string" for c in partition_cols)
+    return spark.read.schema(f"{schema}, {names}").options(sep="\t", quote="", basePath=path).csv(files or path)
+
+
+def read_regions(spark, path: str, schema: str, regions: DataFrame, partition_cols=("barcode",)) -> DataFrame:
+    """Rows of indexed interval files beside each region (chrom, region_start, region_end) that they overlap.
+
+    Only files that can hold a region are opened.  Their names come to Spark's
+    driver, so regions should be few; many regions are better joined with the
+    whole table.
+    """
+    regions = regions.distinct()
+    spans = spark.read.parquet(path.rstrip("/") + "_index")
+    near = (F.col("first_start") < F.col("region_end")) & (F.col("region_start") < F.col("last_end"))
+    found = spans.join(F.broadcast(regions), "chrom").where(near).select(decoded_path("file_path").alias("file_path")).distinct()
+    files = [row.file_path for row in found.collect()]
+    rows = read_interval_text(spark, path, schema, partition_cols, files) if files else spark.createDataFrame([], f"{schema}, {', '.join(f'{c} string' for c in partition_cols)}")
+    return overlap_join(rows, regions)
+
+
 def write_lines(df: DataFrame, path: str, partition_by, order_by, line_col: str = "line", one_file: bool = False) -> None:
     """Write one text line per row, one folder per ``partition_by`` value, in ``order_by`` order.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -234,22 +236,76 @@ def calling_report(calls: DataFrame) -> DataFrame:
 GENOTYPES = ["".join(p) for p in itertools.combinations_with_replacement("ACGT", 2)]
 
 
-def _emission(allele: str, letter: str, strand: str, r) -> F.Column:
+def _read_chance(allele: str, letter: str, strand: str, unconverted: np.ndarray):
     """P(letter | allele) on reads of one bisulfite strand before sequencing error."""
-    if strand == "C2T" and allele == "C":
-        return r if letter == "C" else (1 - r) if letter == "T" else F.lit(0.0)
-    if strand == "G2A" and allele == "G":
-        return r if letter == "G" else (1 - r) if letter == "A" else F.lit(0.0)
-    return F.lit(1.0 if allele == letter else 0.0)
+    source, target = ("C", "T") if strand == "c2t" else ("G", "A")
+    if allele == source:
+        return unconverted if letter == source else 1 - unconverted if letter == target else 0.0
+    return float(allele == letter)
+
+
+class GenotypeModel:
+    """Likeliest genotypes of many positions at once, from their base counts."""
+
+    def __init__(self, conversion=(0.01, 0.05), reference_bias: float = 2.0, haploid: bool = False):
+        self.under, self.over = conversion
+        self.prior = np.log([1.0, (1 + reference_bias) / 2, reference_bias])
+        self.genotypes = [g for g in GENOTYPES if not haploid or g[0] == g[1]]
+
+    def methylated_share(self, kept: np.ndarray, converted: np.ndarray, share: float = 1.0) -> np.ndarray:
+        """Conversion-corrected share of methylated bases, where ``share`` of the reads come from the allele in question."""
+        seen = kept / np.maximum(kept + converted, 1) / share
+        return np.where(kept + converted > 0, np.clip((seen - self.under) / (1 - self.under - self.over), 0, 1), 0.0)
+
+    def scores(self, counts: dict[str, np.ndarray], reference: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """Log posterior of every genotype (rows) at every position, up to a constant."""
+        found = []
+        for genotype in self.genotypes:
+            score = self.prior[sum((reference == allele).astype(int) for allele in genotype)]
+            for strand, mixed, (kept, converted) in (("c2t", "CT", "ct"), ("g2a", "AG", "ga")):
+                methylated = self.methylated_share(counts[f"{strand}_{kept}"], counts[f"{strand}_{converted}"], 0.5 if genotype == mixed else 1.0)
+                unconverted = methylated * (1 - self.over) + (1 - methylated) * self.under
+                for letter in "ACGT":
+                    chance = sum(_read_chance(allele, letter, strand, unconverted) for allele in genotype) / 2
+                    chance = chance * (1 - error) + (1 - chance) * error / 3
+                    score = score + counts[f"{strand}_{letter.lower()}"] * np.log(np.maximum(chance, 1e-300))
+            found.append(score)
+        return np.round(found, 9)
+
+    def call(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The called rows of one batch of base counts, in the columns of ``CALLED_SCHEMA``."""
+        counts = {c: batch.column(c).to_numpy() for c in COUNT_COLUMNS}
+        total = sum(counts.values())
+        quality = np.where(total > 0, batch.column("qual_sum").to_numpy() / np.maximum(total, 1), 30.0)
+        scores = self.scores(counts, batch.column("ref_base").to_numpy(zero_copy_only=False), np.minimum(0.75, 10 ** (-quality / 10)))
+        best = scores.argmax(axis=0)
+        certain = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        phred = np.minimum(99, np.floor(-10 * np.log10(np.maximum(1 - certain, 1e-10)))).astype(np.int32)
+        genotype = np.array(self.genotypes)[best]
+
+        def level(kept: str, converted: str, strand: str) -> pa.Array:
+            """Methylation of the called allele: half the reads of a heterozygote are not its own."""
+            own, other = counts[f"{strand}_{kept.lower()}"], counts[f"{strand}_{converted.lower()}"]
+            share = self.methylated_share(own, other)
+            share = np.where(np.char.find(genotype, converted) >= 0, np.minimum(1, 2 * share), share)
+            return pa.array(share, mask=(own + other == 0) | (np.char.find(genotype, kept) < 0))
+
+        columns = [*(batch.column(c) for c in ("barcode", "chrom", "start_pos", "ref_base")), pa.array(genotype.tolist(), pa.string()), pa.array(phred),
+                   *(batch.column(c) for c in COUNT_COLUMNS), level("C", "T", "c2t"), level("G", "A", "g2a")]
+        return pa.RecordBatch.from_arrays(columns, names=CALLED_COLUMNS)
+
+
+CALLED_COLUMNS = ["barcode", "chrom", "start_pos", "ref", "genotype", "gq", *COUNT_COLUMNS, "meth_plus", "meth_minus"]
+CALLED_SCHEMA = ("barcode string, chrom string, start_pos long, ref string, genotype string, gq int, "
+                 + ", ".join(f"{c} long" for c in COUNT_COLUMNS) + ", meth_plus double, meth_minus double")
 
 
 def call_genotypes(pileup: DataFrame, conversion=(0.01, 0.05), reference_bias: float = 2.0,
                    haploid: bool = False) -> DataFrame:
     """Likeliest genotype per position, with a phred quality and conversion-corrected methylation.
 
-    A closed-form model in column expressions.  With under- and
-    over-conversion rates u and o, a methylated fraction m and the mean
-    base error e: on C->T reads allele C reads as C with probability
+    With under- and over-conversion rates u and o, a methylated fraction m and
+    the mean base error e: on C->T reads allele C reads as C with probability
     r = m(1 - o) + (1 - m)u, else as T (G->A reads mirror this for G); other
     alleles read as themselves; error turns p into p(1 - e) + (1 - p)e/3;
     a genotype averages its two alleles.  m is estimated per strand from
@@ -257,72 +313,13 @@ def call_genotypes(pileup: DataFrame, conversion=(0.01, 0.05), reference_bias: f
     informative reads.  Priors favour the reference by ``reference_bias``.
     The posterior of the best genotype (ties broken alphabetically) gives
     gq = floor(-10 log10(1 - posterior)), capped at 99.
+
+    NumPy scores the ten genotypes of many positions together; as column
+    expressions they are too long to be compiled.
     """
-    u, o = conversion
-    total = sum(F.col(x) for x in COUNT_COLUMNS)
-    mean_q = F.try_divide(F.col("qual_sum").cast("double"), total.cast("double"))
-    c, t = F.col("c2t_c"), F.col("c2t_t")
-    g, a = F.col("g2a_g"), F.col("g2a_a")
-
-    def m_est(num, den, doubled):
-        f = F.try_divide(num.cast("double"), den.cast("double"))
-        f = f * 2 if doubled else f
-        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), (f - u) / (1 - u - o)))
-
-    # Shared terms are computed once as columns and referenced by every genotype.
-    step1 = pileup.withColumns({
-        "_e": F.least(F.lit(0.75), F.pow(F.lit(10.0), -F.coalesce(mean_q, F.lit(30.0)) / 10.0)),
-        "_m_plus": F.coalesce(m_est(c, c + t, False), F.lit(0.0)),
-        "_m_plus_het": F.coalesce(m_est(c, c + t, True), F.lit(0.0)),
-        "_m_minus": F.coalesce(m_est(g, g + a, False), F.lit(0.0)),
-        "_m_minus_het": F.coalesce(m_est(g, g + a, True), F.lit(0.0)),
-    })
-    step2 = step1.withColumns({
-        name: F.col(f"_m_{name[3:]}") * (1 - o) + (1 - F.col(f"_m_{name[3:]}")) * u
-        for name in ("_r_plus", "_r_plus_het", "_r_minus", "_r_minus_het")
-    })
-    e = F.col("_e")
-    score_cols = {}
-    for gt in GENOTYPES:
-        if haploid and gt[0] != gt[1]:
-            continue
-        loglik = None
-        for strand, r in (("C2T", F.col("_r_plus_het" if gt == "CT" else "_r_plus")),
-                          ("G2A", F.col("_r_minus_het" if gt == "AG" else "_r_minus"))):
-            for letter in "ACGT":
-                p = (_emission(gt[0], letter, strand, r) + _emission(gt[1], letter, strand, r)) / 2
-                p = p * (1 - e) + (1 - p) * e / 3
-                n = F.col(f"{strand.lower()}_{letter.lower()}")
-                term = F.when(n > 0, n * F.log(F.greatest(p, F.lit(1e-300)))).otherwise(F.lit(0.0))
-                loglik = term if loglik is None else loglik + term
-        ref = F.col("ref_base")
-        n_ref = F.when(ref == gt[0], 1).otherwise(0) + F.when(ref == gt[1], 1).otherwise(0)
-        prior = F.when(n_ref == 2, F.lit(float(reference_bias))).when(
-            n_ref == 1, F.lit((1 + reference_bias) / 2.0)).otherwise(F.lit(1.0))
-        score_cols[f"_s_{gt}"] = F.round(loglik + F.log(prior), 9)
-    step3 = step2.withColumns(score_cols)
-    arr = F.array(*[F.struct(F.col(k).alias("score"), F.lit(k[3:]).alias("gt")) for k in score_cols])
-    step4 = step3.withColumn("_scores", arr)
-    scores = F.col("_scores")
-    best = F.aggregate(scores, scores[0], lambda acc, x: F.when(
-        (x["score"] > acc["score"]) | ((x["score"] == acc["score"]) & (x["gt"] < acc["gt"])), x).otherwise(acc))
-    step5 = step4.withColumn("_best", best)
-    lse = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + F.exp(x["score"] - F.col("_best.score")))
-    posterior = 1 / lse
-    gq = F.least(F.lit(99), F.floor(-10 * F.log10(F.greatest(1 - posterior, F.lit(1e-10))))).cast("int")
-    genotype = F.col("_best.gt")
-
-    def level(pooled: str, base: str, converted: str):
-        """The pooled estimate for the allele that can be methylated: half the reads of a heterozygote are not its own."""
-        own = F.when(genotype.contains(converted), F.least(F.lit(1.0), 2 * F.col(pooled))).otherwise(F.col(pooled))
-        return F.when(genotype.contains(base), own)
-
-    return step5.select(
-        "barcode", "chrom", "start_pos", F.col("ref_base").alias("ref"), genotype.alias("genotype"),
-        gq.alias("gq"), *COUNT_COLUMNS,
-        F.when(c + t > 0, level("_m_plus", "C", "T")).alias("meth_plus"),
-        F.when(g + a > 0, level("_m_minus", "G", "A")).alias("meth_minus"),
-    )
+    model = GenotypeModel(conversion, reference_bias, haploid)
+    counts = pileup.select("barcode", "chrom", "start_pos", "ref_base", *COUNT_COLUMNS, "qual_sum")
+    return counts.mapInArrow(lambda batches: map(model.call, batches), CALLED_SCHEMA)
 
 
 def calls_for_extraction(called: DataFrame) -> DataFrame:
@@ -336,5 +333,3 @@ def calls_for_extraction(called: DataFrame) -> DataFrame:
         F.lit("PASS").alias("filter"), "genotype", F.lit("PASS").alias("ft"),
         sum(F.col(x) for x in COUNT_COLUMNS).cast("int").alias("dp"), "gq", *COUNT_COLUMNS,
         F.lit(None).cast("string").alias("cs"), F.lit(None).cast("string").alias("context5"))
-
-

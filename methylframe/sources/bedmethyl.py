@@ -75,6 +75,7 @@ def scan_bedmethyl(spark: SparkSession, paths, header: bool = True) -> DataFrame
         .option("quote", "")
         .option("nullValue", "")
         .option("enforceSchema", "true")
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.{bed,csv,gz}")  # checksum files may lie beside the data
         .csv(list(paths))
         # A large file may be a folder of parts: .../file=<barcode>_cpg.bed.gz/part-00000-...

@@ -15,7 +15,7 @@ def read_fasta_lines(spark: SparkSession, paths) -> DataFrame:
     its block plus the block's first byte.  Numbers so rise through the whole
     file, with gaps, because every line takes at least one byte.
     """
-    lines = stored(spark.read.text(paths).select(
+    lines = stored(spark.read.option("recursiveFileLookup", True).text(paths).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
     firsts = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"))

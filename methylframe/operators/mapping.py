@@ -5,8 +5,8 @@ sequenced.  Read in genome direction, a pair therefore shows either C->T or
 G->A changes.  Each pair is tried both ways: its reads are converted fully and
 their k-mers are joined with the converted genome's seeds.  Every start that a
 seed proposes is then compared with the genome base by base, without charging
-conversions.  Placements are ungapped: a read with an insertion or deletion is
-placed only if the bases behind it still match well enough.
+conversions.  Reads that fit nowhere in this way are aligned with gaps around
+the proposed starts (``gapped``).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from methylframe.functions import sam
+from methylframe.operators.gapped import BAND, placed_with_gaps
 from methylframe.session import stored
 
 READ_KEY = ["barcode", "read_id"]
@@ -84,22 +85,47 @@ def align_reads(pairs: DataFrame, seeds: DataFrame, tiles: DataFrame, k: int = 2
 
     ``pairs`` come from ``with_read_id``; ``seeds`` and ``tiles`` hold the
     genome, made with the same ``k``, ``stride`` and ``tile``.  Returns
-    READ_KEY, mate, conversion, chrom, start_pos, end_pos and mismatches.
-    Reads shorter than ``k`` and reads without a seed in common with the
-    genome have no row.  Seeds come from a few places of a read at first, and
-    from the whole read if these place it nowhere.
+    READ_KEY, mate, conversion, chrom, start_pos, end_pos, cigar and mismatches,
+    which count inserted and deleted bases as well.  Reads shorter than ``k`` and
+    reads without a seed in common with the genome have no row.  Seeds come from
+    a few places of a read at first, and from the whole read if these place it
+    nowhere.  Only reads that then still have no placement are aligned with gaps.
     """
-    reads = oriented_reads(pairs)
-    placed = stored(_placed(reads, read_seeds(reads, k, stride), seeds, tiles, tile, max_mismatch_share))
-    left = reads.join(placed.select(*READ_KEY, "mate").distinct(), [*READ_KEY, "mate"], "left_anti")
-    return placed.unionByName(_placed(left, read_seeds(left, k, stride, None), seeds, tiles, tile, max_mismatch_share))
+    reads, key = oriented_reads(pairs), [*READ_KEY, "mate"]
+    placed = stored(_placed(reads, _proposed(read_seeds(reads, k, stride), seeds), tiles, tile, max_mismatch_share))
+    left = reads.join(placed.select(*key).distinct(), key, "left_anti")
+    proposed = stored(_proposed(read_seeds(left, k, stride, None), seeds))
+    more = stored(_placed(left, proposed, tiles, tile, max_mismatch_share))
+    still = proposed.join(more.select(*key).distinct(), key, "left_anti")
+    gapped = placed_with_gaps(_with_reference(still, reads, tiles, tile), [*key, "conversion"], max_mismatch_share)
+    return placed.unionByName(more).withColumn("cigar", F.concat(F.col("end_pos") - F.col("start_pos"), F.lit("M"))).unionByName(gapped)
 
 
-def _placed(reads: DataFrame, own_seeds: DataFrame, seeds: DataFrame, tiles: DataFrame, tile: int, max_mismatch_share: float) -> DataFrame:
-    """The acceptable ones of the placements that ``own_seeds`` propose; a read that crosses tiles is compared tile by tile."""
+def _proposed(own_seeds: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Starts at which a read would share a seed with the genome."""
+    return (own_seeds.join(seeds, ["conversion", "kmer"])
+            .select(*READ_KEY, "mate", "conversion", "chrom", (F.col("pos") - F.col("offset")).alias("start_pos")).where("start_pos >= 0").distinct())
+
+
+def _with_reference(proposed: DataFrame, reads: DataFrame, tiles: DataFrame, tile: int) -> DataFrame:
+    """Proposed placements with the read's bases and those of the genome around it: window_start, seq, reference."""
+    read = [*READ_KEY, "mate", "conversion"]
+    spans = proposed.join(reads, read).withColumns({"_from": F.greatest(F.col("start_pos") - BAND, F.lit(0)),
+                                                   "_to": F.col("start_pos") + F.length("seq") + BAND})
+    met = F.sequence(F.floor(F.col("_from") / tile), F.floor((F.col("_to") - 1) / tile))
+    cut = spans.withColumn("tile_start", F.explode(F.transform(met, lambda i: i * tile))).join(
+        tiles.select("chrom", "tile_start", F.col("seq").cast("binary").alias("_tile")), ["chrom", "tile_start"])
+    first = F.greatest("_from", "tile_start")
+    size = F.greatest(F.least(F.col("_to"), F.col("tile_start") + F.length("_tile")) - first, F.lit(0))
+    piece = F.substring("_tile", (first - F.col("tile_start") + 1).cast("int"), size.cast("int")).cast("string")
+    return cut.groupBy(*read, "chrom", "start_pos", "seq", F.col("_from").alias("window_start")).agg(
+        F.array_sort(F.collect_list(F.struct("tile_start", piece.alias("piece")))).alias("p")).select(
+        *read, "chrom", "start_pos", "window_start", "seq", F.array_join(F.col("p.piece"), "").alias("reference"))
+
+
+def _placed(reads: DataFrame, proposed: DataFrame, tiles: DataFrame, tile: int, max_mismatch_share: float) -> DataFrame:
+    """The acceptable ones of ``proposed`` placements, without gaps; a read that crosses tiles is compared tile by tile."""
     read = [*READ_KEY, "mate", "conversion"]
-    proposed = (own_seeds.join(seeds, ["conversion", "kmer"])
-                .select(*read, "chrom", (F.col("pos") - F.col("offset")).alias("start_pos")).where("start_pos >= 0").distinct())
     spans = proposed.join(reads, read).withColumn("end_pos", F.col("start_pos") + F.length("seq"))
     met = F.sequence(F.floor(F.col("start_pos") / tile), F.floor((F.col("end_pos") - 1) / tile))
     cut = spans.withColumn("tile_start", F.explode(F.transform(met, lambda i: i * tile)))
@@ -115,19 +141,37 @@ def _placed(reads: DataFrame, own_seeds: DataFrame, seeds: DataFrame, tiles: Dat
     return sums.where(inside & (F.col("mismatches") <= F.col("n") * max_mismatch_share)).drop("n")
 
 
-def _facing_inward(one: Column, two: Column, max_insert: int) -> Column:
-    """Mates on one contig and conversion, the forward one first, within ``max_insert`` bases."""
-    forward_first = one["conversion"] == "C2T"
-    left_start, right_start = F.when(forward_first, one["start_pos"]).otherwise(two["start_pos"]), F.when(forward_first, two["start_pos"]).otherwise(one["start_pos"])
-    left_end, right_end = F.when(forward_first, one["end_pos"]).otherwise(two["end_pos"]), F.when(forward_first, two["end_pos"]).otherwise(one["end_pos"])
-    return ((one["conversion"] == two["conversion"]) & (one["chrom"] == two["chrom"]) & (left_start <= right_start)
-            & (left_end <= right_end) & (right_end - left_start <= max_insert))
+def _couples(placements: DataFrame, max_insert: int) -> DataFrame:
+    """Placements of both mates that face inward within ``max_insert`` bases: READ_KEY, one, two.
 
-
-def _mapq(options: Column) -> Column:
-    """MAX_MAPQ for a single option, else 10 for each mismatch that the second best has more; 0 for a tie."""
-    ahead = F.get(options, F.lit(1))["mismatches"] - F.get(options, F.lit(0))["mismatches"]
-    return F.least(F.lit(MAX_MAPQ), F.coalesce(ahead * 10, F.lit(MAX_MAPQ))).cast("int")
+    Mates meet by contig and bin, so a read from a repeat is compared with
+    neighbouring placements of its mate only, not with all.
+    """
+    place = F.struct("mismatches", "conversion", "chrom", "start_pos", "end_pos", "mate", "cigar")
+    forward = (F.col("mate") == 1) == (F.col("conversion") == "C2T")
+    own_bin = F.floor(F.col("start_pos") / max_insert)
+    keys = [*READ_KEY, "conversion", "chrom"]
+    left = placements.where(forward).select(*keys, place.alias("left"), own_bin.alias("_bin"))
+    right = placements.where(~forward).select(*keys, place.alias("right"), F.explode(F.array(own_bin - 1, own_bin)).alias("_bin"))
+    inward = ((F.col("left.start_pos") <= F.col("right.start_pos")) & (F.col("left.end_pos") <= F.col("right.end_pos"))
+              & (F.col("right.end_pos") - F.col("left.start_pos") <= max_insert))
+    first_is_left = F.col("conversion") == "C2T"
+    return left.join(right, [*keys, "_bin"]).where(inward).select(
+        *READ_KEY, F.when(first_is_left, F.col("left")).otherwise(F.col("right")).alias("one"), F.when(first_is_left, F.col("right")).otherwise(F.col("left")).alias("two"))
+
+
+def _best(options: DataFrame, keys, choice: Column, mismatches: Column) -> DataFrame:
+    """The best ``choice`` for each of ``keys`` and its mapping quality.
+
+    That is MAX_MAPQ for a single option, else 10 for each mismatch that the
+    second best has more, and 0 for a tie.  Options of equal mismatches are
+    counted first, so the numbers of mismatches alone are gathered.
+    """
+    levels = options.groupBy(*keys, mismatches.alias("_m")).agg(F.count("*").alias("n"), F.min(choice).alias("choice"))
+    ordered = levels.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_m", "n", "choice"))).alias("o"))
+    best, second = F.get("o", F.lit(0)), F.get("o", F.lit(1))
+    ahead = F.when(best["n"] > 1, 0).otherwise(F.coalesce((second["_m"] - best["_m"]) * 10, F.lit(MAX_MAPQ)))
+    return ordered.select(*keys, best["choice"].alias("choice"), F.least(F.lit(MAX_MAPQ), ahead).cast("int").alias("mapq"))
 
 
 def pair_mates(pairs: DataFrame, placements: DataFrame, max_insert: int = 1000) -> DataFrame:
@@ -140,18 +184,15 @@ def pair_mates(pairs: DataFrame, placements: DataFrame, max_insert: int = 1000)
     mate is missing are unpaired.  A quality string that is not as long as its
     read becomes ``*``.
     """
-    found = placements.groupBy(*READ_KEY).agg(F.array_sort(F.collect_list(
-        F.struct("mismatches", "conversion", "chrom", "start_pos", "end_pos", "mate"))).alias("p"))
-    options = found.select(*READ_KEY, F.filter("p", lambda x: x["mate"] == 1).alias("ones"), F.filter("p", lambda x: x["mate"] == 2).alias("twos"))
-    couples = F.array_sort(F.flatten(F.transform("ones", lambda a: F.transform(
-        F.filter("twos", lambda b: _facing_inward(a, b, max_insert)),
-        lambda b: F.struct((a["mismatches"] + b["mismatches"]).alias("mismatches"), a.alias("one"), b.alias("two"))))))
-    options = options.withColumn("couples", couples).withColumn("proper", F.size("couples") > 0)
-    best = F.get("couples", F.lit(0))
-    chosen = options.select(
+    placements = stored(placements)
+    couples = _best(_couples(placements, max_insert), READ_KEY, F.struct("one", "two"), F.col("one.mismatches") + F.col("two.mismatches"))
+    alone = _best(placements, [*READ_KEY, "mate"], F.struct("mismatches", "conversion", "chrom", "start_pos", "end_pos", "mate", "cigar"), F.col("mismatches"))
+    singles = alone.groupBy(*READ_KEY).agg(*(F.max(F.when(F.col("mate") == mate, F.struct("choice", "mapq"))).alias(f"best{mate}") for mate in (1, 2)))
+    joined = singles.join(couples, READ_KEY, "left").withColumn("proper", F.col("choice").isNotNull())
+    chosen = joined.select(
         *READ_KEY, "proper",
-        *(F.when(F.col("proper"), best[side]).otherwise(F.get(own, F.lit(0))).alias(side) for side, own in (("one", "ones"), ("two", "twos"))),
-        *(F.when(F.col("proper"), _mapq(F.col("couples"))).otherwise(_mapq(F.col(own))).alias(f"mapq_{side}") for side, own in (("one", "ones"), ("two", "twos"))))
+        *(F.when(F.col("proper"), F.col(f"choice.{side}")).otherwise(F.col(f"best{mate}.choice")).alias(side) for mate, side in ((1, "one"), (2, "two"))),
+        *(F.when(F.col("proper"), F.col("mapq")).otherwise(F.col(f"best{mate}.mapq")).alias(f"mapq_{side}") for mate, side in ((1, "one"), (2, "two"))))
 
     def side(mate: int, own: str, other: str) -> Column:
         return F.struct(F.lit(mate).alias("mate"), F.col(f"seq{mate}").alias("seq"), F.col(f"qual{mate}").alias("qual"),
@@ -179,7 +220,7 @@ def pair_mates(pairs: DataFrame, placements: DataFrame, max_insert: int = 1000)
         "barcode", "qname", flag.cast("int").alias("flag"), F.coalesce(chrom, F.lit("*")).alias("rname"),
         (F.coalesce(own["start_pos"], other["start_pos"], F.lit(-1)) + 1).cast("bigint").alias("pos"),
         F.when(placed, F.col("mapq")).otherwise(0).cast("int").alias("mapq"),
-        F.when(placed, F.concat(F.length("seq").cast("string"), F.lit("M"))).otherwise("*").alias("cigar"),
+        F.when(placed, own["cigar"]).otherwise("*").alias("cigar"),
         F.when(~paired | chrom.isNull(), "*").when(chrom == other_chrom, "=").otherwise(other_chrom).alias("rnext"),
         F.when(paired, F.coalesce(other["start_pos"], own["start_pos"], F.lit(-1)) + 1).otherwise(0).cast("bigint").alias("pnext"),
         F.when(placed & other_placed & (own["chrom"] == other["chrom"]), F.when(leads, span).otherwise(-span)).otherwise(0).cast("bigint").alias("tlen"),

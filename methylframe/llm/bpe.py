@@ -14,6 +14,7 @@ adds ids and decoded text to any table of texts, in one pass without shuffles.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import re
 import unicodedata
@@ -29,6 +30,8 @@ from methylframe.llm.common import table, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CACHE_WORDS = 400_000
+# Longer fragments are merged with a heap.
+LONG_FRAGMENT = 100
 
 
 def byte_letters() -> dict[int, str]:
@@ -87,6 +90,8 @@ class BpeCodec:
         parts = list(fragment[:-1] if closed else fragment)
         if closed:
             parts[-1] += self.end
+        if len(parts) > LONG_FRAGMENT:
+            return b"".join(map(self.codes.__getitem__, self._merge_long(parts)))
         get, never = self.rank.get, len(self.rank)
         ranks = [get(pair, never) for pair in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) != never:
@@ -100,6 +105,25 @@ class BpeCodec:
                 del ranks[i]
         return b"".join(map(self.codes.__getitem__, parts))
 
+    def _merge_long(self, parts: list[str | None]) -> Iterator[str]:
+        """The same for a long fragment: pairs wait in a heap, and parts are linked, so that no merge searches the fragment."""
+        count, get = len(parts), self.rank.get
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        waiting = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := get(pair)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i = heapq.heappop(waiting)
+            j = after[i]
+            if parts[i] is None or j == count or get((parts[i], parts[j])) != rank:
+                continue  # a merge has changed this pair since
+            parts[i], parts[j], after[i] = self.joined[rank], None, after[j]
+            if after[i] < count:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < count and (rank := get((parts[left], parts[after[left]]))) is not None:
+                    heapq.heappush(waiting, (rank, left))
+        return (part for part in parts if part is not None)
+
     def fragments_of(self, word: str) -> list[str]:
         """The word's byte letters, cut wherever no token can span; the last piece ends in a newline."""
         shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)

@@ -90,15 +90,16 @@ class FourierRidge:
 
 
 def isotonic(centres: np.ndarray, hits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing curve closest to the bins' hit rates: pool neighbours that are out of order."""
+    """The non-decreasing curve closest to the bins' smoothed hit rates: pool neighbours that are out of order."""
     blocks: list[list[float]] = []
-    for c, h, n in zip(centres, hits, counts):
+    # Each bin takes half a document of average quality.  Smoothed later, pooled rates could fall again.
+    for c, h, n in zip(centres, hits + 0.5 * hits.sum() / counts.sum(), counts + 0.5):
         blocks.append([c * n, h, n])
         while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
     sums = np.array(blocks)
-    return sums[:, 0] / sums[:, 2], (sums[:, 1] + 0.5 * sums[:, 1].sum() / sums[:, 2].sum()) / (sums[:, 2] + 0.5)
+    return sums[:, 0] / sums[:, 2], sums[:, 1] / sums[:, 2]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

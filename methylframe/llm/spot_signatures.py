@@ -3,9 +3,9 @@
 Common words (anchors) mark natural-language text.  A run of anchors and the two
 content words after it, further anchors skipped, form one signature; a document's
 fingerprint is the set of these, and two fingerprints are compared by Jaccard
-similarity.  Sets whose lengths alone rule out the similarity asked for are
-never intersected: lengths are dealt in partitions, and only equal or
-neighbouring ones can match.  Where a text has no anchors for a while, as in a
+similarity.  Where a least similarity is asked for, sets whose lengths alone
+rule it out are never intersected: lengths are dealt in partitions, and only
+equal or neighbouring ones can match.  Where a text has no anchors for a while, as in a
 table or a list, its words themselves are signatures.  Everything runs as built-in expressions.
 """
 
@@ -28,7 +28,6 @@ ANCHORS = """
 MARK = "\u0001"
 # Words that belong to an anchor, before and after it; all others are signatures themselves.
 REACH = 5
-LEAST_LIKENESS = 0.02
 ROWS_TOGETHER = 500
 MOST_RANGES = 1 << 16
 
@@ -62,16 +61,22 @@ def spot_signatures(text: Column) -> Column:
 
 
 def length_partition(signatures: Column, least: float) -> Column:
-    """Sets whose likeness can reach ``least`` lie in equal or neighbouring partitions."""
+    """Sets whose similarity can reach ``least`` lie in equal or neighbouring partitions."""
     return F.floor(F.log(F.size(signatures).cast("double")) / -math.log(least)).cast("int")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets; below ``least`` it may count as 0 without a comparison."""
-    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1
+def likeness(a: Column, b: Column, least: float | None = None) -> Column:
+    """Jaccard similarity of two signature sets.
+
+    Where only similarities from ``least`` on matter, sets whose lengths rule
+    that out get 0 and aren't compared.
+    """
     shared = F.size(F.array_intersect(a, b))
-    return F.when(apart | (F.least(F.size(a), F.size(b)) < least * F.greatest(F.size(a), F.size(b))), F.lit(0.0)).otherwise(
-        shared / (F.size(a) + F.size(b) - shared))
+    exact = shared / (F.size(a) + F.size(b) - shared)
+    if least is None:
+        return exact
+    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1
+    return F.when(apart | (F.least(F.size(a), F.size(b)) < least * F.greatest(F.size(a), F.size(b))), F.lit(0.0)).otherwise(exact)
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -25,7 +25,6 @@ from methylframe.llm.common import remainder_of_id, table
 
 #: Labelled documents that the fit reads at most (chosen by a hash of the id).
 FIT_DOCUMENTS = 20_000
-PIECES = 4096
 SLOTS = 1 << 22
 PREFIXES = (3, 4, 5)
 EVIDENCE = 3.0
@@ -78,12 +77,12 @@ def _lists(rows: list[list[int] | None]) -> pa.Array:
 
 
 def _associated(counts: DataFrame, toxic: int, clean: int) -> list[int]:
-    """The slots with the strongest evidence, in standard errors of their log odds."""
+    """The slots with evidence, measured in standard errors of their log odds; FIT_DOCUMENTS bounds their number."""
     a, b = F.col("toxic") + 0.5, F.col("all") - F.col("toxic") + 0.5
     odds = F.log(a / (toxic + 1 - a)) - F.log(b / (clean + 1 - b))
     strength = F.abs(odds / F.sqrt(1 / a + 1 / b))
     return [r.slot for r in counts.where(a <= toxic + 0.5).select("slot", strength.alias("s")).where(F.col("s") >= EVIDENCE)
-            .orderBy(F.desc("s"), "slot").limit(PIECES).collect()]
+            .orderBy("slot").collect()]
 
 
 def fit_logistic(rows: list[list[int]], swapped: list[list[int] | None], y: np.ndarray, width: int, fairness: float = FAIRNESS) -> np.ndarray:

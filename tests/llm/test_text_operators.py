@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,39 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
+def test_long_words_are_encoded_in_linear_time():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = tokenizer_file(bpe.WORD_TOKENIZER)
+    codec, own, pick = bpe.BpeCodec(bpe.load_codec(path)), tokenizers.Tokenizer.from_file(path), random.Random(2)
+    for text in ("x" * 300_000, "".join(pick.choices("etaoinshr", k=300_000)), "the" * 50_000, "".join(pick.choices("abü", k=5000))):
+        start = time.perf_counter()
+        ids = codec.encode(text)
+        assert time.perf_counter() - start < 20  # hours if each merge searched the word
+        assert ids == np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_small_likeness_is_exact(spark):
+    few, many = [1, 2], list(range(2, 400))
+    sets = spark.createDataFrame([(few, many)], "a array<long>, b array<long>")
+    found = sets.select(spot_signatures.likeness(F.col("a"), F.col("b")), spot_signatures.likeness(F.col("a"), F.col("b"), least=0.5)).first()
+    assert found[0] == 1 / 399 and found[1] == 0
+
+
+def test_calibration_never_falls():
+    _, rates = quality.isotonic(np.array([0.1, 0.5, 0.9]), np.array([0.0, 320.0, 1.0]), np.array([2000.0, 1000.0, 3.0]))
+    assert (np.diff(rates) >= 0).all()
+    pick = np.random.default_rng(3)
+    for _ in range(200):
+        counts = pick.integers(1, 50, 12).astype(float)
+        _, rates = quality.isotonic(np.arange(12.0), np.floor(counts * pick.random(12)), counts)
+        assert (np.diff(rates) >= 0).all() and (rates >= 0).all() and (rates <= 1).all()
+
+
+def test_all_pieces_with_evidence_are_kept(spark):
+    rows = [(i, 40 * (i % 2), 40) for i in range(9000)]
+    assert len(toxicity._associated(spark.createDataFrame(rows, "slot int, toxic int, all int"), 100, 100)) == 9000
+
+
 def test_forced_cuts_lie_in_no_token():
     codec = bpe.BpeCodec(bpe.load_codec(tokenizer_file(bpe.WORD_TOKENIZER)))
     pieces = codec.fragments_of("zqxjzzqqvvk日本")

@@ -39,12 +39,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, sorted so that every stretch holds the sources in their target shares."""
-    order = mixed_order(docs).dropDuplicates(["doc_id"]).select("doc_id", "turn", "place")
-    return docs.join(order, "doc_id", "left").orderBy("turn", "place").select(*docs.columns)
+    order = mixed_order(docs).dropDuplicates(["doc_id"]).select("doc_id", F.struct("turn", "place").alias("_mix_place"))
+    return docs.join(order, "doc_id", "left").orderBy("_mix_place").select(*docs.columns)
 
 
 def with_position(docs: DataFrame) -> DataFrame:
-    """Add ``position``, the rows' numbers from 0 in the order in which they were written.
+    """Add ``position``, the rows' numbers from 0 in the order in which they were written, in place of a column of that name.
 
     ``docs`` are read from Parquet files as Spark writes them: a sorted table's
     parts are numbered in order.  A reader may take the files in any order.
@@ -54,7 +54,8 @@ def with_position(docs: DataFrame) -> DataFrame:
     files = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("_file", F.coalesce(before, F.lit(0)).alias("_start"))
-    return placed.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_row")).alias("position"))
+    return placed.join(F.broadcast(starts), "_file").select(
+        *(c for c in docs.columns if c != "position"), (F.col("_start") + F.col("_row")).alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from methylframe.operators import manifests, reports
+from methylframe.operators import intake, manifests, reports
 from methylframe.plans.outputs import run_folder
 from methylframe.sinks.files import write_sheet
 from methylframe.sources import fastq
@@ -100,3 +100,18 @@ def scan_fastq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read pairs of every sample from its FASTQ records."""
     return fastq.scan_fastq(read_table(spark, tables_dir, "fastq_records"),
                             read_table(spark, tables_dir, "sample_sheet"))
+
+
+def read_intake_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Broken FASTQ records of the sheet's files, counted by file and rule.
+
+    Writes the broken records with their rules, and the sound ones as input
+    for mapping.
+    """
+    samples = read_table(spark, tables_dir, "sample_sheet")
+    folder = run_folder(spark, "read_intake", out_dir)
+    intake.checked_records(read_table(spark, tables_dir, "fastq_records"), samples).write.mode("errorifexists").parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    _save(checked.where(F.size("rules") > 0).drop("name", "first_no"), folder, "quarantine")
+    _save(intake.sound_records(checked, samples), folder, "records")
+    return intake.intake_report(checked, samples)

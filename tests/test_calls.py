@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+import numpy as np
 from methylframe.operators import calling
 from methylframe.plans import alignment_jobs, calling_jobs
 from methylframe.sources.fasta import contigs
@@ -129,3 +130,12 @@ def test_one_fragment_of_each_place_is_kept(spark, tables_dir):
     assert len(expected) < len(records)
     assert rows(alignment_jobs.drop_duplicate_fragments(spark, tables_dir)) == expected
     assert len(rows(alignment_jobs.drop_duplicate_fragments(spark, tables_dir, keep_duplicates=True))) == len(records)
+
+
+def test_genotypes_share_their_logarithms(monkeypatch):
+    """Ten genotypes read with few different chances, so a batch needs far fewer logarithms than genotypes times letters."""
+    taken, log = [], np.log
+    monkeypatch.setattr(np, "log", lambda values: taken.append(1) or log(values))
+    counts = {c: np.array([i, 3, 0]) for i, c in enumerate(calling.COUNT_COLUMNS)}
+    scores = calling.GenotypeModel().scores(counts, np.array(["A", "C", "N"], object), np.full(3, 0.01))
+    assert scores.shape == (10, 3) and len(taken) <= 40

@@ -4,12 +4,13 @@ import math
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-import numpy as np
 from methylframe.operators import calling
 from methylframe.plans import alignment_jobs, calling_jobs
-from methylframe.sources.fasta import contigs
+from methylframe.sources.fasta import contig_headers, contigs
 from methylframe.tables import read_table
 
 MAIN = {f"chr{i}" for i in range(1, 23)} | {"chrX", "chrY"}
@@ -139,3 +140,12 @@ def test_genotypes_share_their_logarithms(monkeypatch):
     counts = {c: np.array([i, 3, 0]) for i, c in enumerate(calling.COUNT_COLUMNS)}
     scores = calling.GenotypeModel().scores(counts, np.array(["A", "C", "N"], object), np.full(3, 0.01))
     assert scores.shape == (10, 3) and len(taken) <= 40
+
+
+def test_regions_are_merged_without_moving_calls(spark, small_tables_dir):
+    found = calling_jobs.scatter_gather_calling(spark, small_tables_dir)
+    assert "row_number() windowspecdefinition(barcode" not in found._jdf.queryExecution().toString()
+    ranks = contig_headers(read_table(spark, small_tables_dir, "genome_lines"))
+    calls = found.drop("pool", "merge_index").withColumn("pos", F.col("start_pos") + 1)
+    expected = calling.merge_calls(calls, ranks).drop("pos").select(found.columns)
+    assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

@@ -72,7 +72,14 @@ class CohortRun:
         outputs.select(*OUTPUT_KEY, F.lit(attempt).alias("attempt"), F.col("n_rows").cast("bigint")).coalesce(1).write.mode("append").parquet(f"{self.folder}/record")
 
     def _write(self, name: str, wanted: DataFrame, rows: DataFrame) -> None:
-        """Write the ``wanted`` outputs' rows of a table, then enter them; an output without rows is finished as well."""
+        """Write the ``wanted`` outputs' rows of a table, then enter them; an output without rows is finished as well.
+
+        Every task writes a file for each output that it has rows of, so an
+        output's rows are brought together.  Calls are so already: the pileup
+        leaves a region of a sample in one task.
+        """
+        if name != "calls":
+            rows = rows.hint("rebalance", "barcode", "output")
         attempt = uuid.uuid4().hex
         place = f"{self.folder}/{name}/attempt={attempt}"
         rows.join(F.broadcast(wanted.select("barcode", "output")), ["barcode", "output"], "left_semi").write.mode("errorifexists").partitionBy("barcode", "output").parquet(place)
@@ -109,7 +116,7 @@ class CohortRun:
         groups = F.broadcast(wanted.select("barcode", F.col("output").alias("_pool")))
         records = self.read("alignments").withColumn("_pool", calling.pool_of(F.col("rname"))).join(groups, ["barcode", "_pool"], "left_semi").drop("_pool")
         usable = aln.drop_duplicate_fragments(aln.filter_alignments(records))
-        counts = pile.pileup(pile.base_counts(usable), self.genome_index()[0])
+        counts = pile.reads_pileup(usable, self.genome_index()[0])
         return calling.call_genotypes(counts.where("ref_base is not null")).withColumn("output", calling.pool_of(F.col("chrom")))
 
     def _sites(self, wanted: DataFrame) -> DataFrame:

@@ -39,6 +39,10 @@ def test_a_stopped_run_is_completed(spark, inputs, scratch_dir):
     for name in ("alignments", "calls", "sites"):
         assert contents(whole, name)
 
+    for name in ("alignments", "sites"):  # each output is one file, however many tasks its rows came from
+        folders = glob.glob(f"{scratch_dir}/whole/{name}/attempt=*/barcode=*/output=*")
+        assert [len(glob.glob(f"{folder}/*.parquet")) for folder in folders] == [1] * len(folders)
+
     parts = CohortRun(spark, f"{scratch_dir}/parts", *inputs, phred_threshold=0)
     parts.compute(stages=(MAPPING,), samples_at_once=1)
     before = attempts(parts)

@@ -13,6 +13,7 @@ from methylframe.sinks.files import write_sheet, write_sorted_text
 from methylframe.sources.bedmethyl import scan_bedmethyl
 from methylframe.sources.record_files import scan_fastq_files, scan_sam_files, scan_vcf_files
 from methylframe.sources.sample_sheet import read_sample_sheet_csv
+from methylframe.sources.text_lines import numbered_lines
 from methylframe.tables import read_table
 
 
@@ -147,3 +148,16 @@ def test_reads_are_read_from_any_kind_of_file(spark, scratch_dir):
     assert len(rows) == 5 * len(records)
     for i, row in enumerate(rows):
         assert (row.record_no, row.header, row.seq, row.qual) == (i % 900 + 1, *records[i % 900])
+
+
+def test_lines_of_one_compressed_file_are_dealt_out(spark, scratch_dir):
+    """One task reads a compressed file, but later steps on its lines are shared."""
+    with gzip.open(f"{scratch_dir}/one.txt.gz", "wt") as out:
+        out.writelines(f"line {i}\n" for i in range(50_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = numbered_lines(spark, f"{scratch_dir}/one.txt.gz")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert lines.count() == 50_000 and lines.where(F.col("line") != F.concat(F.lit("line "), "line_no")).isEmpty()

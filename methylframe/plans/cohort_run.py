@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from methylframe.operators import alignments as aln
 from methylframe.operators import calling, correlation, mapping, qc, tracks
-from methylframe.operators import pileup as pile
 from methylframe.operators.completeness import CALLING, EXTRACTION, MAPPING, OUTPUT_KEY, expected_outputs, missing_outputs, stored_outputs
 from methylframe.operators.genome import bisulfite_seeds
 from methylframe.plans.outputs import run_folder
@@ -116,8 +115,7 @@ class CohortRun:
         groups = F.broadcast(wanted.select("barcode", F.col("output").alias("_pool")))
         records = self.read("alignments").withColumn("_pool", calling.pool_of(F.col("rname"))).join(groups, ["barcode", "_pool"], "left_semi").drop("_pool")
         usable = aln.drop_duplicate_fragments(aln.filter_alignments(records))
-        counts = pile.reads_pileup(usable, self.genome_index()[0])
-        return calling.call_genotypes(counts.where("ref_base is not null")).withColumn("output", calling.pool_of(F.col("chrom")))
+        return calling.call_reads(usable, self.genome_index()[0]).withColumn("output", calling.pool_of(F.col("chrom")))
 
     def _sites(self, wanted: DataFrame) -> DataFrame:
         calls = self.read("calls").join(wanted, "barcode", "left_semi")

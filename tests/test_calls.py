@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from methylframe.operators import calling
+from methylframe.operators.pileup import reads_pileup
 from methylframe.plans import alignment_jobs, calling_jobs
-from methylframe.sources.fasta import contig_headers, contigs
+from methylframe.sources.fasta import contig_headers, contigs, scan_fasta
 from methylframe.tables import read_table
 
 MAIN = {f"chr{i}" for i in range(1, 23)} | {"chrX", "chrY"}
@@ -149,3 +150,13 @@ def test_regions_are_merged_without_moving_calls(spark, small_tables_dir):
     calls = found.drop("pool", "merge_index").withColumn("pos", F.col("start_pos") + 1)
     expected = calling.merge_calls(calls, ranks).drop("pos").select(found.columns)
     assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_positions_are_called_where_they_are_counted(spark, small_tables_dir):
+    """The same calls as from a table of counts, without a second passage of all positions through Python."""
+    usable = alignment_jobs.usable_records(spark, small_tables_dir)
+    tiles = scan_fasta(read_table(spark, small_tables_dir, "genome_lines"))
+    found = calling.call_reads(usable, tiles)
+    assert found._jdf.queryExecution().executedPlan().toString().split("\n\n")[0].count("MapInArrow") == 1
+    expected = calling.call_genotypes(reads_pileup(usable, tiles).where("ref_base is not null"))
+    assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
